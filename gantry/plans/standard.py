@@ -41,7 +41,7 @@ GROUP_A = jobs.COLLISION_GROUP_A
 GROUP_B = jobs.COLLISION_GROUP_B
 ONE_AREA = "01"
 ONE_MONITOR = "000001"
-AREA_NAME = "Harbor East"
+AREA_NAME = "Riverbend"
 PLATES = ("赣J00146", "鲁M00081", "辽Q00016")
 ROUTE = ("000002", "000015", "000017", "000019", "000007")
 SAMPLE_SIZE = 3000
@@ -53,7 +53,7 @@ MERGE_RANGE = (dt.date(2026, 3, 6), dt.date(2026, 3, 15))
 #: Task ids of the standard job runs, one per job type.
 AREA_TOP_ROADS_TASK = 7
 MONITOR_FLOW_TASK = 1
-CAR_SAMPLING_TASK = 13
+CAR_SAMPLING_TASK = 3
 ROUTE_FUNNEL_TASK = 19
 FOLLOWING_CARS_TASK = 5
 
