@@ -369,3 +369,57 @@ def following_cars_job(spark: SparkSession, base_dir: str) -> DataFrame:
         _t(spark, base_dir, "tasks"), _passes(spark, base_dir), _t(spark, base_dir, "range_time_cars"),
         FOLLOWING_CARS_TASK, new_run_dir(spark, "following_cars_job"), RUN_DATE,
     )
+
+
+# ------------------------------------------------------------------ streams over the feed table
+
+def _feed_stream(spark: SparkSession, base_dir: str):
+    from gantry.streaming.sources import read_feed_stream
+
+    return read_feed_stream(spark, base_dir, file_glob="feed.parquet")
+
+
+def stream_sliding_speed(spark: SparkSession, base_dir: str) -> DataFrame:
+    from gantry.streaming import jobs as sjobs
+
+    run = new_run_dir(spark, "stream_sliding_speed")
+    sjobs.start_sliding_speed(_feed_stream(spark, base_dir), f"{run}/out", f"{run}/checkpoint", None).awaitTermination()
+    return sjobs.read_speeds(spark, f"{run}/out")
+
+
+def stream_watchlist_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from gantry.streaming import jobs as sjobs
+
+    run = new_run_dir(spark, "stream_watchlist_alerts")
+    sjobs.start_watchlist_alerts(
+        _feed_stream(spark, base_dir), f"{base_dir}/watchlist.parquet", f"{run}/out", f"{run}/checkpoint", None
+    ).awaitTermination()
+    return sjobs.read_alerts(spark, f"{run}/out")
+
+
+def stream_ingest_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    from gantry.schemas import PASS_COLUMNS
+    from gantry.streaming import jobs as sjobs
+
+    run = new_run_dir(spark, "stream_ingest_feed")
+    for q in sjobs.start_feed_ingest(_feed_stream(spark, base_dir), f"{run}/passes", f"{run}/quarantine", f"{run}/checkpoint", None):
+        q.awaitTermination()
+    return spark.read.parquet(f"{run}/passes").select("msg_id", *PASS_COLUMNS)
+
+
+def stream_event_time_speed(spark: SparkSession, base_dir: str) -> DataFrame:
+    from gantry.streaming import jobs as sjobs
+    from gantry.streaming.speed import SPEED_COLUMNS
+
+    run = new_run_dir(spark, "stream_event_time_speed")
+    sjobs.start_event_time_speed(_feed_stream(spark, base_dir), f"{run}/out", f"{run}/checkpoint", None).awaitTermination()
+    return spark.read.parquet(f"{run}/out").select(*SPEED_COLUMNS)
+
+
+def realtime_road_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from gantry.streaming import jobs as sjobs
+
+    run = new_run_dir(spark, "realtime_road_job")
+    job = sjobs.start_realtime(_feed_stream(spark, base_dir), f"{base_dir}/watchlist.parquet", f"{run}/out", f"{run}/checkpoint", None)
+    job.await_all()
+    return sjobs.read_speeds(spark, job.speed_out)
