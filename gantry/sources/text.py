@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gantry.functions.parsing import parse_pass_line, pass_line
+from gantry.functions.parsing import accepted_rows, pass_line, rejected_rows, with_parsed_line
 from gantry.operators.filters import passes_in_range
 from gantry.schemas import PASS_COLUMNS, PASSES, ROSTER
 
@@ -38,7 +38,7 @@ def read_roster_tsv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the parsed pass fields and ``reason`` to a frame with a ``line`` column."""
-    return lines.withColumn("_p", parse_pass_line("line")).select("*", "_p.*").drop("_p")
+    return with_parsed_line(lines, "line")
 
 
 def export_passes_tsv(passes: DataFrame, start=None, end=None) -> DataFrame:
@@ -69,15 +69,9 @@ def load_warehouse(
     # Two scans of the input instead of caching it: each write can be retried
     # from the files alone when executors are lost.
     parsed = parse_lines(read_lines(spark, pass_paths))
+    rejected_rows(parsed, ["line"]).write.mode("overwrite").parquet(quarantine_path)
     (
-        parsed.where(F.col("reason").isNotNull())
-        .select("line", "reason")
-        .write.mode("overwrite")
-        .parquet(quarantine_path)
-    )
-    (
-        parsed.where(F.col("reason").isNull())
-        .select(*PASS_COLUMNS)
+        accepted_rows(parsed, [], PASS_COLUMNS)
         .repartition("date")
         .write.mode("overwrite")
         .partitionBy("date")

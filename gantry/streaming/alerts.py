@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gantry.operators.feed import parse_feed
+from gantry.operators.feed import accepted_messages
 from gantry.schemas import PASS_COLUMNS, WATCHLIST
 from gantry.session import broadcast_if_small
 
@@ -18,7 +18,7 @@ def watchlist_alerts(messages: DataFrame, watchlist: DataFrame) -> DataFrame:
 
     A plate listed several times still alerts once per message.
     """
-    accepted = parse_feed(messages).where(F.col("reason").isNull())
+    accepted = accepted_messages(messages)
     listed = broadcast_if_small(watchlist.select("plate", "listed_at"))
     hit = (F.col("car") == F.col("plate")) & (F.col("listed_at") <= F.col("arrived"))
     return accepted.join(listed, hit, "left_semi").select(*ALERT_COLUMNS)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gantry.operators.feed import parse_feed
+from gantry.operators.feed import accepted_messages
 from gantry.streaming.sources import instant_to_ntz, ntz_to_instant
 
 SPEED_COLUMNS = ["window_start", "window_end", "monitor_id", "passes", "speed_sum", "mean_speed"]
@@ -53,14 +53,14 @@ def feed_sliding_speed(feed: DataFrame, window: str = "60 seconds", slide: str =
 
     The watermark applies to streaming input only.
     """
-    accepted = parse_feed(feed).where(F.col("reason").isNull())
+    accepted = accepted_messages(feed)
     return sliding_speed(accepted, window, slide, "arrived", watermark if feed.isStreaming else None)
 
 
 def event_time_speed(feed: DataFrame, window: str = "60 seconds", slide: str = "10 seconds",
                      watermark: str = "10 minutes") -> DataFrame:
     """Sliding speed on ``action_time``; passes arriving later than the watermark are dropped."""
-    accepted = parse_feed(feed).where(F.col("reason").isNull())
+    accepted = accepted_messages(feed)
     return sliding_speed(accepted, window, slide, "action_time", watermark if feed.isStreaming else None)
 
 
