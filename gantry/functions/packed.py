@@ -78,9 +78,9 @@ def set_packed_field(text: Column | str, field: str, value: Column | str, delim:
 def packed_map(text: Column | str, delim: str = "|") -> Column:
     """``MAP<STRING,STRING>`` of the well-formed tokens; a repeated key keeps its last value."""
     pairs = F.filter(tokens(text, delim), is_pair)
-    return F.map_from_entries(
-        F.transform(pairs, lambda t: F.struct(pair_key(t).alias("key"), pair_value(t).alias("value")))
-    )
+    keys = F.array_distinct(F.transform(pairs, pair_key))
+    last = F.transform(keys, lambda k: pair_value(F.element_at(F.filter(pairs, lambda t: pair_key(t) == k), -1)))
+    return F.map_from_arrays(keys, last)
 
 
 def trim_comma(text: Column | str) -> Column:
