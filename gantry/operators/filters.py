@@ -61,3 +61,13 @@ def watchlist_history(passes: DataFrame, watchlist: DataFrame, start=None, end=N
     return passes_in_range(passes, start, end).join(broadcast_if_small(plates), "car", "left_semi").select(
         *passes.columns
     )
+
+
+def to_detail(passes: DataFrame, task_id: int | None = None) -> DataFrame:
+    """Project passes to the stored detail layout (no area), optionally stamped with ``task_id``."""
+    from gantry.schemas import DETAIL_COLUMNS
+
+    cols = [F.col(c) for c in DETAIL_COLUMNS]
+    if task_id is not None:
+        cols = [F.lit(int(task_id)).cast("long").alias("task_id"), *cols]
+    return passes.select(*cols)

@@ -71,24 +71,56 @@ def cars_at_monitor(passes: DataFrame, monitor_id: str, start=None, end=None) ->
     )
 
 
-def tracks_through_monitor(passes: DataFrame, monitor_id: str, start=None, end=None) -> DataFrame:
+def tracks_through_monitor(passes: DataFrame, monitor_id: str, start=None, end=None, detail: bool = False) -> DataFrame:
     """Whole tracks of every plate that passed ``monitor_id``.
 
     Built in the same aggregation as the tracks, with a flag for the
-    monitor, so no join back to the facts is needed.
+    monitor, so no join back to the facts is needed. With ``detail=True``
+    each step also carries its camera and time.
     """
     hit = F.max(F.col("monitor_id") == F.lit(monitor_id)).alias("_hit")
+
+    def step(s):
+        if detail:
+            return F.struct(
+                s["monitor_id"].alias("monitor_id"), s["camera_id"].alias("camera_id"), s["action_time"].alias("action_time")
+            )
+        return s["monitor_id"]
+
     return (
         _tracks(passes, start, end, [hit])
         .where(F.col("_hit"))
         .select(
             "car",
             F.element_at("_steps", -1)["date"].alias("date"),
-            F.transform("_steps", lambda s: s["monitor_id"]).alias("track"),
+            F.transform("_steps", step).alias("track"),
         )
     )
 
 
+def with_time_keys(passes: DataFrame, start=None, end=None) -> DataFrame:
+    """Passes (car, monitor, time) with the time grouping keys the jobs use.
+
+    ``date_hour`` ``yyyy-MM-dd_HH``, ``day``, ``second`` (fractions dropped),
+    ``date_key`` ``yyyyMMdd``, ``minute_key`` ``yyyyMMddHHmm`` and the
+    five-minute slot label ``range_time``.
+    """
+    from gantry.functions.timekeys import date_hour, date_key, day_text, minute_key, second_text, slot_label
+
+    t = F.col("action_time")
+    return passes_in_range(passes, start, end).select(
+        "car",
+        "monitor_id",
+        "action_time",
+        date_hour(t).alias("date_hour"),
+        day_text(t).alias("day"),
+        second_text(t).alias("second"),
+        date_key(t).alias("date_key"),
+        minute_key(t).alias("minute_key"),
+        slot_label(t).alias("range_time"),
+    )
+
+
 def pass_gaps(passes: DataFrame, start=None, end=None) -> DataFrame:
     """Each pass with its plate's previous monitor and whole seconds since the previous pass."""
     w = Window.partitionBy("car").orderBy(*track_order())

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gantry.functions.packed import pack_track
-from gantry.functions.timekeys import date_hour, date_key, day_text, minute_key, second_text, slot_label
 from gantry.operators import (
     collisions,
     cotravel,
@@ -251,18 +250,7 @@ def route_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pass_time_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = F.col("action_time")
-    return _passes(spark, base_dir).select(
-        "car",
-        "monitor_id",
-        "action_time",
-        date_hour(t).alias("date_hour"),
-        day_text(t).alias("day"),
-        second_text(t).alias("second"),
-        date_key(t).alias("date_key"),
-        minute_key(t).alias("minute_key"),
-        slot_label(t).alias("range_time"),
-    )
+    return tracks.with_time_keys(_passes(spark, base_dir))
 
 
 # ------------------------------------------------------------------ sampling

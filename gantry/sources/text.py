@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gantry.functions.parsing import accepted_rows, pass_line, rejected_rows, with_parsed_line
 from gantry.operators.filters import passes_in_range
 from gantry.schemas import PASS_COLUMNS, PASSES, ROSTER
+from gantry.sources.sinks import save_result
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -62,7 +63,8 @@ def load_warehouse(
     """Replace the pass table with the accepted lines of the given files.
 
     Lines are parsed with the feed rules; rejected lines go to the quarantine
-    folder with their reason. The table is Parquet partitioned by ``date`` and
+    folder with their reason. ``table_path`` (and ``roster_table_path``) is a
+    folder, or a catalog table name when it contains no ``/``. The table is Parquet partitioned by ``date`` and
     is overwritten, so loading the same files twice leaves the same table.
     Returns the loaded table.
     """
@@ -70,15 +72,11 @@ def load_warehouse(
     # from the files alone when executors are lost.
     parsed = parse_lines(read_lines(spark, pass_paths))
     rejected_rows(parsed, ["line"]).write.mode("overwrite").parquet(quarantine_path)
-    (
-        accepted_rows(parsed, [], PASS_COLUMNS)
-        .repartition("date")
-        .write.mode("overwrite")
-        .partitionBy("date")
-        .parquet(table_path)
-    )
+    save_result(accepted_rows(parsed, [], PASS_COLUMNS).repartition("date"), table_path, ["date"])
     if roster_paths is not None and roster_table_path is not None:
-        read_roster_tsv(spark, roster_paths).write.mode("overwrite").parquet(roster_table_path)
+        save_result(read_roster_tsv(spark, roster_paths), roster_table_path)
+    if "/" not in table_path:
+        return spark.table(table_path).select(*PASS_COLUMNS)
     return read_pass_table(spark, table_path)
 
 
