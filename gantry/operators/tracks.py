@@ -137,3 +137,52 @@ def pass_gaps(passes: DataFrame, start=None, end=None) -> DataFrame:
             F.timestamp_diff("SECOND", prev_time, F.col("action_time")).alias("gap_seconds"),
         )
     )
+
+
+def plate_presence(passes: DataFrame, start=None, end=None) -> DataFrame:
+    """Per plate: first and last sighting (time and monitor, in track order), passes and distinct monitors.
+
+    One aggregation per plate; the first and last steps are struct minima and
+    maxima, so no pass list is collected.
+    """
+    step = _step()
+    agg = (
+        passes_in_range(passes, start, end)
+        .where(F.col("car").isNotNull())
+        .groupBy("car")
+        .agg(
+            F.min(step).alias("_first"),
+            F.max(step).alias("_last"),
+            F.count(F.lit(1)).alias("passes"),
+            F.count_distinct("monitor_id").alias("monitors"),
+        )
+    )
+    return agg.select(
+        "car",
+        F.col("_first.action_time").alias("first_seen"),
+        F.col("_first.monitor_id").alias("first_monitor_id"),
+        F.col("_last.action_time").alias("last_seen"),
+        F.col("_last.monitor_id").alias("last_monitor_id"),
+        "passes",
+        "monitors",
+    )
+
+
+def segment_travel_times(passes: DataFrame, start=None, end=None, max_gap_seconds: int = 3600) -> DataFrame:
+    """Travel times between consecutive monitors of plate tracks.
+
+    Per (from_monitor_id, to_monitor_id) over consecutive passes of one plate
+    at two different monitors at most ``max_gap_seconds`` apart: ``trips``,
+    and the mean, smallest and largest whole seconds between them.
+    """
+    gaps = pass_gaps(passes, start, end).where(
+        F.col("prev_monitor_id").isNotNull()
+        & (F.col("prev_monitor_id") != F.col("monitor_id"))
+        & (F.col("gap_seconds") <= max_gap_seconds)
+    )
+    return gaps.groupBy(F.col("prev_monitor_id").alias("from_monitor_id"), F.col("monitor_id").alias("to_monitor_id")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg("gap_seconds").alias("mean_seconds"),
+        F.min("gap_seconds").alias("min_seconds"),
+        F.max("gap_seconds").alias("max_seconds"),
+    )

@@ -231,6 +231,14 @@ def pass_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return tracks.pass_gaps(_passes(spark, base_dir))
 
 
+def plate_presence(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tracks.plate_presence(_passes(spark, base_dir))
+
+
+def segment_travel_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tracks.segment_travel_times(_passes(spark, base_dir), max_gap_seconds=3600)
+
+
 def export_car_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
     t = tracks.car_tracks(_passes(spark, base_dir))
     return t.select(
