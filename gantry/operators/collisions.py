@@ -94,3 +94,28 @@ def area_pair_collisions(passes: DataFrame, start=None, end=None) -> DataFrame:
         "area_a", F.explode(F.slice("_areas", F.col("_i") + 2, F.size("_areas"))).alias("area_b")
     )
     return pairs.groupBy("area_a", "area_b").agg(F.count(F.lit(1)).alias("cars"))
+
+
+def collisions_by_plate(passes: DataFrame, area_a: str, area_b: str, group_a: Iterable[str], group_b: Iterable[str],
+                        start=None, end=None) -> DataFrame:
+    """Both collisions in one aggregation: per plate, whether it is in the area and in the monitor collision.
+
+    ``in_areas`` equals membership in ``area_collision`` and ``in_groups``
+    membership in ``monitor_collision``; plates in neither are dropped.
+    """
+    a, b, _ = _groups(group_a, group_b)
+    area, m = F.col("area_id"), F.col("monitor_id")
+    flags = (
+        passes_in_range(passes, start, end)
+        .where(F.col("car").isNotNull())
+        .groupBy("car")
+        .agg(
+            F.max(F.coalesce(area == area_a, F.lit(False))).alias("_aa"),
+            F.max(F.coalesce(area == area_b, F.lit(False))).alias("_ab"),
+            F.max(m.isin(a)).alias("_ga"),
+            F.max(m.isin(b)).alias("_gb"),
+        )
+    )
+    return flags.select(
+        "car", (F.col("_aa") & F.col("_ab")).alias("in_areas"), (F.col("_ga") & F.col("_gb")).alias("in_groups")
+    ).where(F.col("in_areas") | F.col("in_groups"))

@@ -103,6 +103,32 @@ def _seen(passes: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def monitor_profile(passes: DataFrame, start=None, end=None) -> DataFrame:
+    """One row per monitor with traffic: cameras seen, pass count and speed band counts.
+
+    A single aggregation over the facts that health, the busiest monitors
+    and the speeding ranking can all be derived from; it has one row per
+    monitor, so it is cheap to keep.
+    """
+    from gantry.functions.numeric import speed_band_counts
+
+    return (
+        passes_in_range(passes, start, end)
+        .groupBy("monitor_id")
+        .agg(
+            F.collect_set("camera_id").alias("seen_ids"),
+            F.count(F.lit(1)).alias("seen_passes"),
+            *speed_band_counts("speed"),
+        )
+    )
+
+
+def health_from_profile(profile: DataFrame, roster: DataFrame, compare: str = "count") -> DataFrame:
+    """``monitor_health`` from a ``monitor_profile``."""
+    seen = profile.select("monitor_id", "seen_ids", "seen_passes")
+    return _classify(roster_summary(roster).join(seen, "monitor_id", "left"), [], compare)
+
+
 def monitor_health(passes: DataFrame, roster: DataFrame, start=None, end=None, compare: str = "count") -> DataFrame:
     """Per roster monitor: status, working and missing camera counts, missing ids and pass count.
 
@@ -186,20 +212,26 @@ def monitor_counts(passes: DataFrame, start=None, end=None) -> DataFrame:
     return passes_in_range(passes, start, end).groupBy("monitor_id").agg(F.count(F.lit(1)).alias("car_count"))
 
 
-def top_monitors(passes: DataFrame, roster: DataFrame | None = None, n: int = 5, start=None, end=None) -> DataFrame:
-    """The ``n`` monitors with most passes (ties to the smaller id), among roster monitors if given."""
-    counts = monitor_counts(passes, start, end)
+def top_monitors(passes: DataFrame, roster: DataFrame | None = None, n: int = 5, start=None, end=None,
+                 counts: DataFrame | None = None) -> DataFrame:
+    """The ``n`` monitors with most passes (ties to the smaller id), among roster monitors if given.
+
+    ``counts`` (``monitor_id, car_count``) may be passed when already computed.
+    """
+    if counts is None:
+        counts = monitor_counts(passes, start, end)
     if roster is not None:
         counts = counts.join(roster.select("monitor_id").distinct(), "monitor_id", "left_semi")
     return counts.orderBy(F.desc("car_count"), F.asc("monitor_id")).limit(n)
 
 
-def top_monitor_passes(passes: DataFrame, roster: DataFrame | None = None, n: int = 5, start=None, end=None) -> DataFrame:
+def top_monitor_passes(passes: DataFrame, roster: DataFrame | None = None, n: int = 5, start=None, end=None,
+                       top: DataFrame | None = None) -> DataFrame:
     """Every pass in range at the ``top_monitors`` sites, in the detail layout.
 
     The top list has at most ``n`` rows, so broadcasting it is bounded.
     """
-    top = top_monitors(passes, roster, n, start, end).select("monitor_id")
+    top = (top if top is not None else top_monitors(passes, roster, n, start, end)).select("monitor_id")
     return (
         passes_in_range(passes, start, end)
         .join(F.broadcast(top), "monitor_id", "left_semi")

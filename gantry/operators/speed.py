@@ -31,7 +31,8 @@ def top_speeding_monitors(bands: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
-def fastest_passes(passes: DataFrame, n: int = 5, k: int = 10, start=None, end=None) -> DataFrame:
+def fastest_passes(passes: DataFrame, n: int = 5, k: int = 10, start=None, end=None,
+                   top: DataFrame | None = None) -> DataFrame:
     """The ``k`` fastest passes at each of the ``n`` top speeding monitors.
 
     Ties order by action_time, car, camera_id, road_id, date (nulls last).
@@ -39,7 +40,7 @@ def fastest_passes(passes: DataFrame, n: int = 5, k: int = 10, start=None, end=N
     rank with a literal bound becomes a group limit applied before the shuffle.
     """
     scoped = passes_in_range(passes, start, end)
-    top = top_speeding_monitors(speed_bands(scoped), n).select("monitor_id")
+    top = (top if top is not None else top_speeding_monitors(speed_bands(scoped), n)).select("monitor_id")
     w = Window.partitionBy("monitor_id").orderBy(
         F.desc("speed"),
         F.asc_nulls_last("action_time"),

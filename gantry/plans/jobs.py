@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gantry.functions.packed import pack_timed_track, pack_track
-from gantry.operators.collisions import area_collision, monitor_collision
+from gantry.operators.collisions import collisions_by_plate
 from gantry.operators.cotravel import merge_slot_index, monitor_time_index
 from gantry.operators.filters import passes_in_range
 from gantry.operators.funnel import route_funnel
 from gantry.operators.monitors import (
+    health_from_profile,
     monitor_health,
+    monitor_profile,
     network_state,
     network_state_text,
     top_monitor_passes,
@@ -30,7 +32,7 @@ from gantry.operators.monitors import (
 )
 from gantry.operators.roads import area_road_flow, area_top_roads, with_area_name, with_flow_level
 from gantry.operators.sampling import sample_cars, sample_rows, sampled_car_passes
-from gantry.operators.speed import fastest_passes
+from gantry.operators.speed import fastest_passes, top_speeding_monitors
 from gantry.operators.tasks import TaskError, tag_by_task, task_parameters, task_settings
 from gantry.operators.tracks import car_tracks, timed_tracks
 from gantry.schemas import DETAIL_COLUMNS
@@ -111,26 +113,41 @@ def run_monitor_flow_job(tasks: DataFrame, passes: DataFrame, roster: DataFrame,
     Appends ``monitor_state``, ``topn_monitor_car_count``,
     ``topn_monitor_detail_info``, ``top10_speed_detail``,
     ``area_collision_cars`` and ``monitor_collision_cars``; returns the state row.
+
+    The facts are read four times: one per-monitor profile (kept; one row
+    per monitor) feeds health, the busiest list and the speeding ranking;
+    two semi-joins against those bounded lists fetch the ranked monitors'
+    passes (not cached, as a busy site can hold a large share of all rows);
+    one per-plate aggregation (kept; one row per colliding plate) answers
+    both collisions.
     """
     s = task_settings(tasks, task_id)
     top_n = s.top_num if s.top_num is not None else 5
     start, end = s.start_date, s.end_date
-    state = monitor_flow_state(tasks, passes, roster, task_id)
-    append_result(state, _table(out_dir, "monitor_state"))
-    append_result(_stamp(top_monitors(passes, roster, top_n, start, end), task_id), _table(out_dir, "topn_monitor_car_count"))
-    append_result(
-        _stamp(top_monitor_passes(passes, roster, top_n, start, end), task_id), _table(out_dir, "topn_monitor_detail_info")
-    )
-    fastest = fastest_passes(passes, 5, 10, start, end).select(*DETAIL_COLUMNS)
-    append_result(_stamp(fastest, task_id), _table(out_dir, "top10_speed_detail"))
-    append_result(
-        _stamp(area_collision(passes, collision_areas[0], collision_areas[1], start, end), task_id),
-        _table(out_dir, "area_collision_cars"),
-    )
-    append_result(
-        _stamp(monitor_collision(passes, group_a, group_b, start, end), task_id), _table(out_dir, "monitor_collision_cars")
-    )
-    return state
+    profile = monitor_profile(passes, start, end).persist()
+    try:
+        state = _stamp(network_state_text(network_state(health_from_profile(profile, roster))), task_id)
+        append_result(state.select(*STATE_COLUMNS), _table(out_dir, "monitor_state"))
+        counts = profile.select("monitor_id", F.col("seen_passes").alias("car_count"))
+        top = top_monitors(passes, roster, top_n, counts=counts)
+        append_result(_stamp(top, task_id), _table(out_dir, "topn_monitor_car_count"))
+        speeding = top_speeding_monitors(profile.select("monitor_id", "low", "normal", "medium", "high"), 5)
+        busy = top_monitor_passes(passes, roster, top_n, start, end, top=top)
+        append_result(_stamp(busy, task_id), _table(out_dir, "topn_monitor_detail_info"))
+        fastest = fastest_passes(passes, 5, 10, start, end, top=speeding).select(*DETAIL_COLUMNS)
+        append_result(_stamp(fastest, task_id), _table(out_dir, "top10_speed_detail"))
+        both = collisions_by_plate(passes, collision_areas[0], collision_areas[1], group_a, group_b, start, end).persist()
+        try:
+            append_result(_stamp(both.where("in_areas").select("car"), task_id), _table(out_dir, "area_collision_cars"))
+            append_result(_stamp(both.where("in_groups").select("car"), task_id), _table(out_dir, "monitor_collision_cars"))
+        finally:
+            both.unpersist()
+        spark = passes.sparkSession
+        target = _table(out_dir, "monitor_state")
+        stored = spark.read.parquet(target) if out_dir else spark.table(target)
+        return stored.where(F.col("task_id") == F.lit(int(task_id)))
+    finally:
+        profile.unpersist()
 
 
 # ---------------------------------------------------------------- car sampling
