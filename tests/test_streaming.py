@@ -104,3 +104,21 @@ def test_missing_watchlist_means_no_alerts(spark, sf0001, scratch):
                                      f"{scratch}/nowhere", f"{scratch}/out", f"{scratch}/ckpt", trigger=None)
     q.awaitTermination()
     assert spark.read.parquet(f"{scratch}/out").count() == 0
+
+
+def test_event_time_windows_close_at_the_watermark(spark, sf0001, scratch):
+    import datetime as _dt
+
+    from gantry.operators.feed import accepted_messages
+    from gantry.streaming.speed import SPEED_COLUMNS, sliding_speed
+
+    feed = read_table(spark, "feed", sf0001)
+    stream = read_feed_stream(spark, sf0001, file_glob="feed.parquet")
+    sjobs.start_event_time_speed(stream, f"{scratch}/out", f"{scratch}/ckpt", trigger=None, watermark="10 minutes").awaitTermination()
+    emitted = spark.read.parquet(f"{scratch}/out").select(*SPEED_COLUMNS)
+    accepted = accepted_messages(feed)
+    latest = accepted.agg(F.max("action_time")).first()[0]
+    batch = sliding_speed(accepted, time_col="action_time").where(
+        F.col("window_end") <= F.lit(latest - _dt.timedelta(minutes=10)))
+    assert emitted.count() > 0
+    assert rows(emitted) == rows(batch)
