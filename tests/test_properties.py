@@ -169,3 +169,16 @@ def test_load_twice_same_table(spark, sf0001, scratch):
     assert first == second
     assert len(first) == normalize_feed(f).count()
     assert rows(read_pass_table(spark, f"{scratch}/t")) == first
+
+
+def test_track_buckets_do_not_change_neighbours(spark, odd):
+    from gantry.operators.tracks import pass_gaps
+
+    p = read_table(spark, "passes", odd).where("date <= '2026-03-04'")
+    route = ["000000", "000001", "000003", "000005"]
+    whole = rows(funnel.route_prefix_counts(p, route, bucket_seconds=10**9))
+    assert whole[0][2] > 0
+    for seconds in (1, 600):
+        assert rows(funnel.route_prefix_counts(p, route, bucket_seconds=seconds)) == whole
+    gaps_whole = rows(pass_gaps(p, bucket_seconds=10**9))
+    assert rows(pass_gaps(p, bucket_seconds=60)) == gaps_whole
