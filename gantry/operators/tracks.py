@@ -129,67 +129,44 @@ def with_time_keys(passes: DataFrame, start=None, end=None) -> DataFrame:
 def track_neighbours(
     rows: DataFrame,
     keys: tuple[str, ...] = ("car",),
-    ahead: int = 0,
     behind: bool = False,
     positions: bool = False,
     bucket_seconds: int = TRACK_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Add each pass's neighbours along its track (the rows sharing ``keys``, in track order).
+    """Add each pass's place along its track (the rows sharing ``keys``, in track order).
 
-    Adds ``next_1`` .. ``next_<ahead>`` (the monitors of the following
-    passes), with ``behind`` also ``prev_monitor_id`` and ``prev_time``, and
-    with ``positions`` the 1-based ``position`` in the track.
+    With ``positions`` adds the 1-based ``position`` in the track; with
+    ``behind`` adds ``prev_monitor_id`` and ``prev_time`` of the previous pass.
 
     A plate seen very often must not be sorted in one task, so tracks are
-    cut into buckets of ``bucket_seconds`` of action time. Neighbours inside
-    a bucket come from a window over the bucket; across a bucket edge they
-    come from a summary with one row per (track, bucket) holding the
-    bucket's first ``ahead`` monitors, its last pass and its size, whose own
-    window per track is small (one row per bucket with passes).
+    cut into buckets of ``bucket_seconds`` of action time and the window runs
+    per bucket. What a bucket needs from earlier ones (how many passes came
+    before it, and the last of them) comes from a plain aggregate per
+    (track, bucket) - partial sums and maxima, combined map-side - whose
+    running totals are taken over one row per bucket.
     """
     keys = list(keys)
     part = [*keys, "_bucket"]
     base = rows.withColumn("_bucket", F.floor(epoch_seconds("action_time") / F.lit(bucket_seconds)))
     w = Window.partitionBy(*part).orderBy(*track_order())
-    cols = [F.row_number().over(w).alias("_rn"), F.count(F.lit(1)).over(Window.partitionBy(*part)).alias("_n")]
-    cols += [F.lead("monitor_id", j).over(w).alias(f"_in{j}") for j in range(1, ahead + 1)]
-    if ahead:
-        cols.append(F.collect_list("monitor_id").over(w.rowsBetween(0, ahead - 1)).alias("_head"))
+    cols = [F.row_number().over(w).alias("_rn")]
     if behind:
         cols += [F.lag("monitor_id").over(w).alias("_pm"), F.lag("action_time").over(w).alias("_pt")]
     ranked = base.select("*", *cols)
 
-    first, last = F.col("_rn") == 1, F.col("_rn") == F.col("_n")
-    edge_aggs = [
-        F.max("_n").alias("_size"),
-        F.max(F.when(last, F.struct(F.col("action_time").alias("t"), F.col("monitor_id").alias("m")))).alias("_last"),
-    ]
-    if ahead:
-        edge_aggs.append(F.max(F.when(first, F.col("_head"))).alias("_first_head"))
-    edges = ranked.where(first | last).groupBy(*part).agg(*edge_aggs)
+    sizes = base.groupBy(*part).agg(F.count(F.lit(1)).alias("_size"), F.max(_step()).alias("_last"))
     wb = Window.partitionBy(*keys).orderBy("_bucket")
-    summary_cols = [
+    summary = sizes.select(
+        *part,
         F.coalesce(F.sum("_size").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
         F.lag("_last").over(wb).alias("_prev_last"),
-    ]
-    if ahead:
-        following = F.collect_list("_first_head").over(wb.rowsBetween(1, ahead))
-        summary_cols.append(F.slice(F.flatten(following), 1, ahead).alias("_cont"))
-    summary = edges.select(*part, *summary_cols)
-
+    )
     out = ranked.join(summary, part, "left")
     extra = []
-    for j in range(1, ahead + 1):
-        inside = F.col("_rn") + j <= F.col("_n")
-        extra.append(
-            F.when(inside, F.col(f"_in{j}"))
-            .otherwise(F.get(F.col("_cont"), (F.col("_rn") + j - F.col("_n") - 1).cast("int")))
-            .alias(f"next_{j}")
-        )
     if behind:
         extra += [
-            F.when(F.col("_rn") > 1, F.col("_pm")).otherwise(F.col("_prev_last.m")).alias("prev_monitor_id"),
-            F.when(F.col("_rn") > 1, F.col("_pt")).otherwise(F.col("_prev_last.t")).alias("prev_time"),
+            F.when(F.col("_rn") > 1, F.col("_pm")).otherwise(F.col("_prev_last.monitor_id")).alias("prev_monitor_id"),
+            F.when(F.col("_rn") > 1, F.col("_pt")).otherwise(F.col("_prev_last.action_time")).alias("prev_time"),
         ]
     if positions:
         extra.append((F.col("_offset") + F.col("_rn")).alias("position"))
