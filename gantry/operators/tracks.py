@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from gantry.functions.timekeys import epoch_seconds
 from gantry.operators.filters import passes_in_range
 
-#: Tracks are cut into buckets of this many seconds of action time for neighbour lookups.
-TRACK_BUCKET_SECONDS = 3600
+#: Tracks are cut into buckets of this many seconds of action time (a day) for
+#: position and neighbour lookups; smaller buckets split very busy plates further.
+TRACK_BUCKET_SECONDS = 86_400
 
 
 def track_order() -> list[Column]:
@@ -154,13 +155,17 @@ def track_neighbours(
         cols += [F.lag("monitor_id").over(w).alias("_pm"), F.lag("action_time").over(w).alias("_pt")]
     ranked = base.select("*", *cols)
 
-    sizes = base.groupBy(*part).agg(F.count(F.lit(1)).alias("_size"), F.max(_step()).alias("_last"))
+    aggs = [F.count(F.lit(1)).alias("_size")]
+    if behind:
+        aggs.append(F.max(_step()).alias("_last"))
+    sizes = base.groupBy(*part).agg(*aggs)
     wb = Window.partitionBy(*keys).orderBy("_bucket")
-    summary = sizes.select(
-        *part,
-        F.coalesce(F.sum("_size").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-        F.lag("_last").over(wb).alias("_prev_last"),
-    )
+    summary_cols = [
+        F.coalesce(F.sum("_size").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset")
+    ]
+    if behind:
+        summary_cols.append(F.lag("_last").over(wb).alias("_prev_last"))
+    summary = sizes.select(*part, *summary_cols)
     out = ranked.join(summary, part, "left")
     extra = []
     if behind:
