@@ -63,8 +63,10 @@ def sample_cars(passes: DataFrame, n: int, seed: int = 0, start=None, end=None)
     sample. The window sorts distinct plates per hour, never raw passes.
     """
     scoped = passes_in_range(passes, start, end).where(F.col("car").isNotNull())
-    quotas = sample_quotas(hourly_distinct_cars(passes, start, end), n).where(F.col("quota") > 0)
     candidates = scoped.select(*_hour_keys(), "car").distinct()
+    # The hourly counts come from the same distinct (day, hour, plate) rows the draw ranks.
+    hourly = candidates.groupBy("day", "hour").agg(F.count(F.lit(1)).alias("cars"))
+    quotas = sample_quotas(hourly, n).where(F.col("quota") > 0)
     drawn = candidates.join(broadcast_if_small(quotas.select("day", "hour", "quota")), ["day", "hour"])
     rank_key = F.xxhash64(F.lit(int(seed)), F.col("day"), F.col("hour"), F.col("car"))
     w = Window.partitionBy("day", "hour").orderBy(rank_key, F.col("car"))
