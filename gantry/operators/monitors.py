@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gantry.functions.numeric import speed_band_counts
 from gantry.functions.packed import pack_missing
 from gantry.operators.filters import passes_in_range
 from gantry.schemas import DETAIL_COLUMNS
@@ -110,8 +111,6 @@ def monitor_profile(passes: DataFrame, start=None, end=None) -> DataFrame:
     and the speeding ranking can all be derived from; it has one row per
     monitor, so it is cheap to keep.
     """
-    from gantry.functions.numeric import speed_band_counts
-
     return (
         passes_in_range(passes, start, end)
         .groupBy("monitor_id")
@@ -141,7 +140,7 @@ def monitor_health(passes: DataFrame, roster: DataFrame, start=None, end=None, c
     return _classify(roster_summary(roster).join(seen, "monitor_id", "left"), [], compare)
 
 
-def _state_totals(health: DataFrame, keys: list[str]) -> list:
+def _state_totals() -> list:
     normal = F.col("status") == "normal"
     return [
         F.count_if(normal).alias("normal_monitor_count"),
@@ -158,7 +157,7 @@ def network_state(health: DataFrame) -> DataFrame:
     """
     abnormal = F.col("status") != "normal"
     return health.agg(
-        *_state_totals(health, []),
+        *_state_totals(),
         F.map_from_entries(
             F.array_sort(F.collect_list(F.when(abnormal, F.struct("monitor_id", "missing_camera_ids"))))
         ).alias("missing"),
@@ -188,7 +187,7 @@ def daily_monitor_health(passes: DataFrame, roster: DataFrame) -> DataFrame:
     health = _classify(present, ["date"], "count")
     # A monitor's normal and abnormal cameras add up to its roster rows.
     per_day = health.groupBy("date").agg(
-        *_state_totals(health, ["date"]),
+        *_state_totals(),
         F.count(F.lit(1)).alias("_present"),
         F.sum(F.col("normal_camera_count") + F.col("abnormal_camera_count")).alias("_present_rows"),
     )

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gantry.functions.timekeys import epoch_seconds
-from gantry.operators.filters import passes_in_range
+from gantry.functions.timekeys import date_hour, date_key, day_text, epoch_seconds, minute_key, second_text, slot_label
+from gantry.operators.filters import as_date, passes_in_range
 
 #: Tracks are cut into buckets of this many seconds of action time (a day) for
 #: position and neighbour lookups; smaller buckets split very busy plates further.
@@ -56,8 +56,6 @@ def car_tracks(passes: DataFrame, start=None, end=None) -> DataFrame:
 
 def timed_tracks(passes: DataFrame, run_date, start=None, end=None) -> DataFrame:
     """Per plate: (action_time, monitor_id) of every pass in track order, stamped with ``run_date``."""
-    from gantry.operators.filters import as_date
-
     return _tracks(passes, start, end).select(
         "car",
         F.lit(as_date(run_date)).alias("date"),
@@ -111,8 +109,6 @@ def with_time_keys(passes: DataFrame, start=None, end=None) -> DataFrame:
     ``date_key`` ``yyyyMMdd``, ``minute_key`` ``yyyyMMddHHmm`` and the
     five-minute slot label ``range_time``.
     """
-    from gantry.functions.timekeys import date_hour, date_key, day_text, minute_key, second_text, slot_label
-
     t = F.col("action_time")
     return passes_in_range(passes, start, end).select(
         "car",
