@@ -162,7 +162,8 @@ def track_neighbours(
     if behind:
         summary_cols.append(F.lag("_last").over(wb).alias("_prev_last"))
     summary = sizes.select(*part, *summary_cols)
-    out = ranked.join(summary, part, "left")
+    # The summary grows with the facts: shuffle it to the ranked rows' partitioning rather than broadcast it.
+    out = ranked.join(summary.hint("shuffle_hash"), part, "left")
     extra = []
     if behind:
         extra += [
