@@ -172,3 +172,24 @@ def pack_timed_track(track: Column | str) -> Column:
         ),
         "|",
     )
+
+
+def unpack_track(text: Column | str) -> Column:
+    """``0001,0002`` (at most one stray comma at each end) to ``ARRAY<STRING>`` of monitor ids."""
+    t = trim_comma(text)
+    return F.when(t.isNull() | (t == ""), F.array().cast("array<string>")).otherwise(F.split(t, ",", -1))
+
+
+def unpack_timed_track(text: Column | str) -> Column:
+    """``monitor=time|...`` to ``ARRAY<STRUCT<action_time, monitor_id>>`` in stored order.
+
+    Tokens that are not a monitor and a ``yyyy-MM-dd HH:mm:ss`` time are skipped.
+    """
+    good = F.filter(tokens(text), valid_slot_token)
+    return F.transform(
+        good,
+        lambda t: F.struct(
+            F.to_timestamp_ntz(pair_value(t), F.lit(TIME_PATTERN)).alias("action_time"),
+            pair_key(t).alias("monitor_id"),
+        ),
+    )

@@ -46,6 +46,17 @@ def group_histogram(df: DataFrame, keys: list[str], value: str, weight: str | No
     )
 
 
+def regroup_histogram(df: DataFrame, keys: list[str], histogram: str = "monitor_infos",
+                      total: str = "car_count") -> DataFrame:
+    """Aggregate histograms again: per group of ``keys``, add up the counts of each value.
+
+    Accepts ``group_histogram`` output (or stored histograms unpacked with
+    ``unpack_histogram``), so partial results can be combined.
+    """
+    entries = df.select(*keys, F.explode(histogram).alias("_value", "_n"))
+    return group_histogram(entries, keys, "_value", weight="_n", total=total, histogram=histogram)
+
+
 def area_road_flow(named: DataFrame) -> DataFrame:
     """Per (area_name, road_id): pass count and per-monitor histogram; shared names merge."""
     return group_histogram(

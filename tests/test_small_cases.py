@@ -199,3 +199,22 @@ def test_packed_field_first_and_map_last(spark):
 def test_trim_comma_once_each_end(spark):
     df = spark.createDataFrame([(",,a,b,,",)], "t string")
     assert df.select(trim_comma("t")).first()[0] == ",a,b,"
+
+
+def test_unpack_tracks(spark):
+    from gantry.functions.packed import unpack_timed_track, unpack_track
+
+    df = spark.createDataFrame([(",0001,0002,", "0001=2024-01-01 08:00:00|bad|0002=2024-01-01 08:05:00")], "t string, tt string")
+    r = df.select(unpack_track("t"), unpack_timed_track("tt")).first()
+    assert r[0] == ["0001", "0002"]
+    assert [(s["monitor_id"], s["action_time"].minute) for s in r[1]] == [("0001", 0), ("0002", 5)]
+
+
+def test_regroup_histogram_adds_counts(spark):
+    from gantry.operators.roads import regroup_histogram
+
+    parts = spark.createDataFrame(
+        [("r", {"0001": 2, "0002": 3}), ("r", {"0001": 5}), ("s", {"0003": 1})], "road string, monitor_infos map<string,bigint>"
+    )
+    got = {r["road"]: (r["car_count"], r["monitor_infos"]) for r in regroup_histogram(parts, ["road"]).collect()}
+    assert got == {"r": (10, {"0001": 7, "0002": 3}), "s": (1, {"0003": 1})}
