@@ -33,7 +33,7 @@ from gantry.operators.monitors import (
 from gantry.operators.roads import area_road_flow, area_top_roads, with_area_name, with_flow_level
 from gantry.operators.sampling import sample_cars, sample_rows, sampled_car_passes
 from gantry.operators.speed import fastest_passes, top_speeding_monitors
-from gantry.operators.tasks import TaskError, tag_by_task, task_parameters, task_settings
+from gantry.operators.tasks import TaskError, task_settings
 from gantry.operators.tracks import car_tracks, timed_tracks
 from gantry.schemas import DETAIL_COLUMNS
 from gantry.sources.sinks import append_result, save_result
@@ -67,8 +67,9 @@ AREA_TOP_ROADS_COLUMNS = ["area_name", "road_id", "car_count", "monitor_infos",
 
 def area_top_roads_for_task(tasks: DataFrame, passes: DataFrame, areas: DataFrame, task_id: int, k: int = 3) -> DataFrame:
     """The ``k`` busiest roads of each named area over the task's range, with flow levels."""
-    params = task_parameters(tasks).where(F.col("task_id") == F.lit(int(task_id)))
-    named = with_area_name(tag_by_task(passes, params), areas)
+    s = _settings_or_none(tasks, task_id)
+    scoped = passes.limit(0) if s is None else passes_in_range(passes, s.start_date, s.end_date)
+    named = with_area_name(scoped, areas)
     return with_flow_level(area_top_roads(area_road_flow(named), k)).select(*AREA_TOP_ROADS_COLUMNS)
 
 
