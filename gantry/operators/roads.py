@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gantry.functions.numeric import flow_level
 from gantry.functions.salting import salt_key, unsalt_key, with_composite_key
+from gantry.functions.timekeys import hour_start
 from gantry.operators.filters import passes_in_range
 from gantry.session import broadcast_if_small
 
@@ -98,3 +99,14 @@ def with_flow_level(df: DataFrame) -> DataFrame:
 
 def road_flow_levels(road_flow: DataFrame) -> DataFrame:
     return with_flow_level(road_flow).select("area_name", "road_id", "car_count", "flow_level")
+
+
+def area_hourly_flow(passes: DataFrame, areas: DataFrame, start=None, end=None) -> DataFrame:
+    """Per named area and hour of action time: passes and distinct plates (areas sharing a name merge)."""
+    scoped = passes_in_range(passes, start, end)
+    dim = broadcast_if_small(areas.select("area_id", "area_name"))
+    return (
+        scoped.join(dim, "area_id")
+        .groupBy("area_name", hour_start("action_time").alias("hour_start"))
+        .agg(F.count(F.lit(1)).alias("passes"), F.count_distinct("car").alias("cars"))
+    )

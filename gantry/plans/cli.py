@@ -23,6 +23,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from gantry.plans import jobs, standard
+from gantry.session import configure_for_scale
 from gantry.sources.sinks import save_result
 from gantry.sources.tables import read_table
 from gantry.sources.text import load_warehouse
@@ -78,6 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"gantry {args.command}").getOrCreate()
+    configure_for_scale(spark)
 
     def t(name: str):
         return read_table(spark, name, args.tables)

@@ -105,6 +105,10 @@ def area_top_roads(spark: SparkSession, base_dir: str) -> DataFrame:
     return roads.area_top_roads(area_road_flow(spark, base_dir), 3)
 
 
+def area_hourly_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    return roads.area_hourly_flow(_passes(spark, base_dir), _t(spark, base_dir, "areas"))
+
+
 def road_flow_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     return roads.road_flow_levels(area_road_flow(spark, base_dir))
 

@@ -53,3 +53,28 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+#: Session settings the jobs are designed for; applied only where the user has set nothing.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
+def configure_for_scale(spark: SparkSession) -> dict[str, str]:
+    """Turn on adaptive execution, skew-join splitting and partition sizing.
+
+    A setting given at launch (``spark-submit --conf`` or the builder) is
+    left as it is. Returns the settings that were applied.
+    """
+    launch = dict(spark.sparkContext.getConf().getAll())
+    applied = {}
+    for key, value in SCALE_SETTINGS.items():
+        if key not in launch:
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied

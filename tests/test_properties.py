@@ -72,6 +72,14 @@ def test_task_top_monitors_equal_single_runs(spark, sf001):
         assert rows(many.where(F.col("task_id") == task["task_id"]).drop("task_id")) == rows(one)
 
 
+def test_sample_follows_quotas_odd_rows(spark, odd):
+    test_sample_follows_quotas(spark, odd)
+
+
+def test_convoy_groups_odd_rows(spark, odd):
+    test_convoy_groups_match_union_find(spark, odd)
+
+
 def test_sample_follows_quotas(spark, sf001):
     p = read_table(spark, "passes", sf001)
     quotas = sampling.sample_quotas(sampling.hourly_distinct_cars(p), 3000)

@@ -31,3 +31,12 @@ def test_jdbc_round_trip_on_embedded_derby(spark, sf0001, scratch):
     back = back.toDF(*[c.lower() for c in back.columns])
     assert rows(back) == rows(areas)
     assert back.where("area_id = '01'").count() == 1
+
+
+def test_scale_settings_respect_explicit_values(spark):
+    from gantry.session import SCALE_SETTINGS, configure_for_scale
+
+    configure_for_scale(spark)
+    for key in SCALE_SETTINGS:
+        assert spark.conf.get(key) is not None
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
