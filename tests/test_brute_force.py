@@ -56,7 +56,7 @@ def test_co_travel_matches_all_pairs(spark, events):
 
 
 def brute_parse(line: str):
-    """Reference rules for one raw pass line, written out in Python."""
+    """The parsing rules for one raw pass line, written out in plain Python."""
     body = line[:-1] if line.endswith("\r") else line
     f = body.split("\t")
     if len(f) != 8:

@@ -169,6 +169,7 @@ def feed(spark, lines):
 
 
 def test_parse_hour_24_and_rejects(spark):
+    # Made-up feed lines, some deliberately malformed.
     good = "2024-01-01\t12\t123456\tP1\t2024-01-01 24:10:00\t35\t\t7\r"
     bad_speed = "2024-01-01\t12\t1\tP1\t2024-01-01 10:00:00\tx\t1\t01"
     bad_fields = "2024-01-01\t12\t1\tP1\t2024-01-01 10:00:00\t3\t1"
