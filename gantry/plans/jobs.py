@@ -202,8 +202,11 @@ def run_route_funnel_job(tasks: DataFrame, passes: DataFrame, task_id: int, out_
     if not s.road_flow:
         raise TaskError(f"task {task_id} names no route")
     result = _stamp(route_funnel_for_task(tasks, passes, task_id), task_id)
-    append_result(result, _table(out_dir, "route_funnel"))
-    return result.drop("task_id")
+    target = _table(out_dir, "route_funnel")
+    append_result(result, target)
+    spark = passes.sparkSession
+    stored = spark.read.parquet(target) if out_dir else spark.table(target)
+    return stored.where(F.col("task_id") == F.lit(int(task_id))).drop("task_id")
 
 
 # ---------------------------------------------------------------- following cars
