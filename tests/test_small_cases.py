@@ -219,3 +219,15 @@ def test_regroup_histogram_adds_counts(spark):
     )
     got = {r["road"]: (r["car_count"], r["monitor_infos"]) for r in regroup_histogram(parts, ["road"]).collect()}
     assert got == {"r": (10, {"0001": 7, "0002": 3}), "s": (1, {"0003": 1})}
+
+
+def test_empty_roster_gives_zero_state(spark):
+    from gantry.operators.monitors import daily_monitor_health, network_state
+
+    p = passes(spark, [("A", "m", 0)])
+    roster = spark.createDataFrame([], "monitor_id string, camera_id string")
+    r = network_state(monitor_health(p, roster)).first()
+    assert (r["normal_monitor_count"], r["normal_camera_count"], r["abnormal_monitor_count"], r["abnormal_camera_count"]) == (0, 0, 0, 0)
+    assert r["missing"] == {}
+    d = daily_monitor_health(p, roster).first()
+    assert tuple(d)[1:] == (0, 0, 0, 0)
