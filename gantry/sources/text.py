@@ -47,6 +47,11 @@ def export_passes_tsv(passes: DataFrame, start=None, end=None) -> DataFrame:
     return passes_in_range(passes, start, end).select(pass_line().alias("line"))
 
 
+def export_roster_tsv(roster: DataFrame) -> DataFrame:
+    """One ``monitor<TAB>camera`` line per roster row, readable by ``read_roster_tsv``."""
+    return roster.select(F.concat_ws("\t", F.col("monitor_id"), F.col("camera_id")).alias("line"))
+
+
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write a ``line`` column as headerless UTF-8 text files into folder ``path``."""
     lines.select("line").write.mode("overwrite").option("lineSep", "\n").text(path)

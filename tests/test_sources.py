@@ -40,3 +40,14 @@ def test_scale_settings_respect_explicit_values(spark):
     for key in SCALE_SETTINGS:
         assert spark.conf.get(key) is not None
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_roster_tsv_round_trip_through_the_loader(spark, sf0001, scratch):
+    from gantry.sources.text import export_passes_tsv, export_roster_tsv, load_warehouse, write_lines
+
+    roster = read_table(spark, "roster", sf0001)
+    write_lines(export_roster_tsv(roster), f"{scratch}/roster_in")
+    write_lines(export_passes_tsv(read_table(spark, "passes", sf0001)), f"{scratch}/passes_in")
+    load_warehouse(spark, f"{scratch}/passes_in", f"{scratch}/passes", f"{scratch}/q",
+                   f"{scratch}/roster_in", f"{scratch}/roster")
+    assert rows(spark.read.parquet(f"{scratch}/roster")) == rows(roster)
