@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gantry.functions.timekeys import second_text
+
 TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 _TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
@@ -108,7 +110,7 @@ def render_slot_entries(entries: Column | str) -> Column:
     """``ARRAY<STRUCT<car, action_time>>`` to an array of ``plate=time`` tokens."""
     return F.transform(
         _c(entries),
-        lambda e: F.concat(e["car"], F.lit("="), F.date_format(e["action_time"], TIME_PATTERN)),
+        lambda e: F.concat(e["car"], F.lit("="), second_text(e["action_time"])),
     )
 
 
@@ -168,7 +170,7 @@ def pack_timed_track(track: Column | str) -> Column:
     return F.array_join(
         F.transform(
             _c(track),
-            lambda s: F.concat(s["monitor_id"], F.lit("="), F.date_format(s["action_time"], TIME_PATTERN)),
+            lambda s: F.concat(s["monitor_id"], F.lit("="), second_text(s["action_time"])),
         ),
         "|",
     )

@@ -16,26 +16,35 @@ def col_(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _fields(ts: Column | str, fmt: str, parts: str) -> Column:
+    # Formatted from the timestamp's own fields: Spark's date_format on
+    # TIMESTAMP_NTZ shifts times that fall in a daylight-saving gap of the
+    # session time zone.
+    t = col_(ts)
+    getters = {"y": F.year, "M": F.month, "d": F.dayofmonth, "H": F.hour, "m": F.minute, "s": F.second}
+    return F.format_string(fmt, *[getters[p](t) for p in parts])
+
+
 def date_hour(ts: Column | str) -> Column:
     """``yyyy-MM-dd_HH`` of the timestamp."""
-    return F.date_format(col_(ts), "yyyy-MM-dd_HH")
+    return _fields(ts, "%04d-%02d-%02d_%02d", "yMdH")
 
 
 def day_text(ts: Column | str) -> Column:
-    return F.date_format(col_(ts), "yyyy-MM-dd")
+    return _fields(ts, "%04d-%02d-%02d", "yMd")
 
 
 def second_text(ts: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss``, fractions dropped."""
-    return F.date_format(col_(ts), "yyyy-MM-dd HH:mm:ss")
+    return _fields(ts, "%04d-%02d-%02d %02d:%02d:%02d", "yMdHms")
 
 
 def date_key(ts: Column | str) -> Column:
-    return F.date_format(col_(ts), "yyyyMMdd")
+    return _fields(ts, "%04d%02d%02d", "yMd")
 
 
 def minute_key(ts: Column | str) -> Column:
-    return F.date_format(col_(ts), "yyyyMMddHHmm")
+    return _fields(ts, "%04d%02d%02d%02d%02d", "yMdHm")
 
 
 def hour_start(ts: Column | str) -> Column:
@@ -57,6 +66,29 @@ def epoch_seconds(ts: Column | str) -> Column:
     )
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of the wall-clock time.
+
+    Built from the timestamp's fields, because Spark's ``timestamp_diff``
+    on TIMESTAMP_NTZ follows the session time zone's daylight-saving jumps.
+    """
+    t = col_(ts)
+    whole_minutes = (F.unix_date(F.to_date(t)).cast("long") * 24 + F.hour(t)) * 60 + F.minute(t)
+    seconds = F.date_part(F.lit("SECOND"), t)
+    return whole_minutes * 60_000_000 + (seconds * F.lit(1_000_000)).cast("long")
+
+
+def from_epoch_micros(micros: Column | str) -> Column:
+    """TIMESTAMP_NTZ of a count of microseconds since 1970-01-01 00:00:00."""
+    return F.timestamp_add("MICROSECOND", col_(micros), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+
+
+def whole_seconds_between(earlier: Column | str, later: Column | str) -> Column:
+    """Whole seconds from ``earlier`` to ``later`` (truncated toward zero), independent of time zones."""
+    diff = epoch_micros(later) - epoch_micros(earlier)
+    return F.when(diff >= 0, F.floor(diff / F.lit(1_000_000))).otherwise(-F.floor(-diff / F.lit(1_000_000))).cast("long")
+
+
 def slot_label(ts: Column | str, minutes: int = 5) -> Column:
     """Label of the ``minutes``-long slot holding ``ts``: ``yyyy-MM-dd HH:mm~yyyy-MM-dd HH:mm``.
 
@@ -64,7 +96,7 @@ def slot_label(ts: Column | str, minutes: int = 5) -> Column:
     half-open. A day's last slot ends at ``24:00`` on the same date.
     """
     t = col_(ts)
-    day = F.date_format(t, "yyyy-MM-dd")
+    day = day_text(t)
     of_day = F.hour(t) * 60 + F.minute(t)
     start = of_day - F.pmod(of_day, F.lit(minutes))
     end = start + minutes

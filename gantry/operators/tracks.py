@@ -13,7 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gantry.functions.timekeys import date_hour, date_key, day_text, epoch_seconds, minute_key, second_text, slot_label
+from gantry.functions.timekeys import (
+    date_hour,
+    date_key,
+    day_text,
+    epoch_seconds,
+    minute_key,
+    second_text,
+    slot_label,
+    whole_seconds_between,
+)
 from gantry.operators.filters import as_date, passes_in_range
 
 #: Tracks are cut into buckets of this many seconds of action time (a day) for
@@ -188,7 +197,7 @@ def pass_gaps(passes: DataFrame, start=None, end=None, bucket_seconds: int = TRA
         "monitor_id",
         "camera_id",
         "prev_monitor_id",
-        F.timestamp_diff("SECOND", F.col("prev_time"), F.col("action_time")).alias("gap_seconds"),
+        whole_seconds_between("prev_time", "action_time").alias("gap_seconds"),
     )
 
 

@@ -51,8 +51,9 @@ def assert_same(df, base_dir: str, sql: str) -> None:
     d_cols, d_rows = duckdb_rows(base_dir, sql)
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
     if s_rows != d_rows:
-        only_s = [r for r in s_rows if r not in set(d_rows)][:5]
-        only_d = [r for r in d_rows if r not in set(s_rows)][:5]
+        s_set, d_set = set(s_rows), set(d_rows)
+        only_s = [r for r in s_rows if r not in d_set][:5]
+        only_d = [r for r in d_rows if r not in s_set][:5]
         raise AssertionError(
             f"{len(s_rows)} Spark rows vs {len(d_rows)} DuckDB rows; only Spark: {only_s}; only DuckDB: {only_d}"
         )
