@@ -56,13 +56,13 @@ def build_parser() -> argparse.ArgumentParser:
     r.add_argument("--watchlist", required=True)
     r.add_argument("--out", required=True)
     r.add_argument("--checkpoint", required=True)
-    r.add_argument("--trigger", default=live.DEFAULT_TRIGGER)
+    r.add_argument("--trigger", default=live.DEFAULT_TRIGGER, help="micro-batch interval, or 'available-now' to drain and stop")
     i = sub.add_parser("ingest", help="append parsed feed messages to the pass table, exactly once")
     i.add_argument("--feed", required=True)
     i.add_argument("--table", required=True)
     i.add_argument("--quarantine", required=True)
     i.add_argument("--checkpoint", required=True)
-    i.add_argument("--trigger", default=live.DEFAULT_TRIGGER)
+    i.add_argument("--trigger", default=live.DEFAULT_TRIGGER, help="micro-batch interval, or 'available-now' to drain and stop")
     w = sub.add_parser("load-warehouse", help="replace the pass table with tab-separated files")
     w.add_argument("--lines", required=True, nargs="+")
     w.add_argument("--table", required=True)
@@ -76,6 +76,10 @@ def build_parser() -> argparse.ArgumentParser:
     return p
 
 
+def _trigger(value: str) -> str | None:
+    return None if value == "available-now" else value
+
+
 def main(argv: list[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"gantry {args.command}").getOrCreate()
@@ -96,11 +100,12 @@ def main(argv: list[str] | None = None) -> None:
         index = spark.read.parquet(args.index) if args.index else t("range_time_cars")
         jobs.run_following_cars_job(t("tasks"), t("passes"), index, args.task_id, args.out, args.run_date)
     elif args.command == "realtime":
-        run = live.start_realtime(read_feed_stream(spark, args.feed), args.watchlist, args.out, args.checkpoint, args.trigger)
+        run = live.start_realtime(read_feed_stream(spark, args.feed), args.watchlist, args.out, args.checkpoint,
+                                  _trigger(args.trigger))
         run.await_all()
     elif args.command == "ingest":
         for q in live.start_feed_ingest(read_feed_stream(spark, args.feed), args.table, args.quarantine,
-                                        args.checkpoint, args.trigger):
+                                        args.checkpoint, _trigger(args.trigger)):
             q.awaitTermination()
     elif args.command == "load-warehouse":
         load_warehouse(spark, args.lines, args.table, args.quarantine, args.roster_lines, args.roster_table)

@@ -17,3 +17,17 @@ def test_job_and_query_from_the_command_line(spark, sf0001, scratch):
     assert spark.read.parquet(f"{scratch}/area_top_roads").count() > 0
     main(["query", "monitor_health", "--tables", sf0001, "--out", f"{scratch}/health"])
     assert spark.read.parquet(f"{scratch}/health").count() > 0
+
+
+def test_live_commands_drain_and_stop(spark, sf0001, scratch):
+    from gantry.operators.feed import normalize_feed
+    from gantry.sources.tables import read_table
+
+    feed = read_table(spark, "feed", sf0001)
+    feed.write.parquet(f"{scratch}/feed")
+    main(["ingest", "--feed", f"{scratch}/feed", "--table", f"{scratch}/passes", "--quarantine", f"{scratch}/q",
+          "--checkpoint", f"{scratch}/ckpt", "--trigger", "available-now"])
+    assert spark.read.parquet(f"{scratch}/passes").count() == normalize_feed(feed).count()
+    main(["realtime", "--feed", f"{scratch}/feed", "--watchlist", f"{sf0001}/watchlist.parquet", "--out", f"{scratch}/live",
+          "--checkpoint", f"{scratch}/live_ckpt", "--trigger", "available-now"])
+    assert spark.read.parquet(f"{scratch}/live/sliding_speed").count() > 0
