@@ -24,6 +24,7 @@ from gantry.functions.timekeys import (
     whole_seconds_between,
 )
 from gantry.operators.filters import as_date, passes_in_range
+from gantry.session import broadcast_if_small
 
 #: Tracks are cut into buckets of this many seconds of action time (a day) for
 #: position and neighbour lookups; smaller buckets split very busy plates further.
@@ -248,3 +249,42 @@ def segment_travel_times(passes: DataFrame, start=None, end=None, max_gap_second
         F.min("gap_seconds").alias("min_seconds"),
         F.max("gap_seconds").alias("max_seconds"),
     )
+
+
+def cloned_plate_suspects(
+    passes: DataFrame,
+    start=None,
+    end=None,
+    ratio: float = 0.2,
+    min_trips: int = 20,
+    max_gap_seconds: int = 3600,
+) -> DataFrame:
+    """Consecutive sightings of one plate at two monitors much faster than the segment allows.
+
+    A segment's typical time is the approximate median of its travel times
+    (consecutive passes at different monitors at most ``max_gap_seconds``
+    apart). A step is suspect when its segment has at least ``min_trips``
+    trips and the step took less than ``ratio`` times the typical time: the
+    same plate on two vehicles, or a misread. The per-segment table has one
+    row per monitor pair and is joined after a size check.
+    """
+    gaps = pass_gaps(passes, start, end).where(
+        F.col("prev_monitor_id").isNotNull()
+        & (F.col("prev_monitor_id") != F.col("monitor_id"))
+        & (F.col("gap_seconds") <= max_gap_seconds)
+    ).select(
+        "car",
+        F.col("prev_monitor_id").alias("from_monitor_id"),
+        F.col("monitor_id").alias("to_monitor_id"),
+        F.col("action_time").alias("arrived_at"),
+        "gap_seconds",
+    )
+    typical = (
+        gaps.groupBy("from_monitor_id", "to_monitor_id")
+        .agg(F.count(F.lit(1)).alias("_trips"), F.percentile_approx("gap_seconds", 0.5, 10_000).alias("typical_seconds"))
+        .where(F.col("_trips") >= min_trips)
+        .drop("_trips")
+    )
+    return gaps.join(broadcast_if_small(typical), ["from_monitor_id", "to_monitor_id"]).where(
+        F.col("gap_seconds") < F.lit(float(ratio)) * F.col("typical_seconds")
+    ).select("car", "from_monitor_id", "to_monitor_id", "arrived_at", "gap_seconds", "typical_seconds")

@@ -243,6 +243,10 @@ def plate_presence(spark: SparkSession, base_dir: str) -> DataFrame:
     return tracks.plate_presence(_passes(spark, base_dir))
 
 
+def cloned_plate_suspects(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tracks.cloned_plate_suspects(_passes(spark, base_dir))
+
+
 def segment_travel_times(spark: SparkSession, base_dir: str) -> DataFrame:
     return tracks.segment_travel_times(_passes(spark, base_dir), max_gap_seconds=3600)
 

@@ -231,3 +231,17 @@ def test_empty_roster_gives_zero_state(spark):
     assert r["missing"] == {}
     d = daily_monitor_health(p, roster).first()
     assert tuple(d)[1:] == (0, 0, 0, 0)
+
+
+def test_cloned_plate_suspects_flag_impossible_trips(spark):
+    from gantry.operators.tracks import cloned_plate_suspects
+
+    # Made-up traffic: 25 cars take 600 s from m1 to m2; car Z does it in 30 s.
+    rows = []
+    for i in range(25):
+        rows += [(f"C{i:02d}", "m1", i * 1000), (f"C{i:02d}", "m2", i * 1000 + 600)]
+    rows += [("Z", "m1", 50_000), ("Z", "m2", 50_030), ("Z", "m2", 50_031)]
+    got = cloned_plate_suspects(passes(spark, rows)).collect()
+    assert [(r["car"], r["from_monitor_id"], r["to_monitor_id"], r["gap_seconds"], r["typical_seconds"]) for r in got] == [
+        ("Z", "m1", "m2", 30, 600)]
+    assert cloned_plate_suspects(passes(spark, rows), min_trips=30).count() == 0
