@@ -45,3 +45,18 @@ def test_date_filter_reaches_the_scan(spark, sf0001):
 def test_top_list_is_broadcast_not_shuffled(spark, sf0001):
     text = plan_text(standard.top_monitor_passes(spark, sf0001))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
+
+
+def test_plate_bucketed_table_needs_no_shuffle_for_tracks(spark, sf0001, scratch):
+    from gantry.operators.tracks import car_tracks
+    from gantry.sources.sinks import save_bucketed_by_plate
+    from gantry.sources.tables import read_table
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS plate_buckets LOCATION '{scratch}/db'")
+    save_bucketed_by_plate(read_table(spark, "passes", sf0001), "plate_buckets.passes", 8)
+    bucketed = spark.table("plate_buckets.passes")
+    plain = read_table(spark, "passes", sf0001)
+    assert "Exchange" not in plan_text(car_tracks(bucketed))
+    assert "Exchange" in plan_text(car_tracks(plain))
+    assert car_tracks(bucketed).count() == car_tracks(plain).count()
+    spark.sql("DROP DATABASE plate_buckets CASCADE")
