@@ -102,3 +102,40 @@ def test_parsing_matches_rules(spark, lines, cr):
     got = {r["msg_id"]: tuple(r)[1:] for r in normalize_feed(feed).collect()}
     got.update({r["msg_id"]: r["reason"] for r in feed_rejects(feed).collect()})
     assert got == {i: brute_parse(ln) for i, ln in enumerate(lines)}
+
+
+def brute_health(listed: dict[str, list[str]], seen: dict[str, list[str | None]], compare: str):
+    out = {}
+    for mon, cams in listed.items():
+        passes = seen.get(mon)
+        if not passes:
+            out[mon] = ("abnormal", 0, len(cams), sorted(set(cams)), 0)
+            continue
+        seen_ids = {c for c in passes if c is not None}
+        missing = sorted({c for c in cams if c not in seen_ids})
+        normal = len(seen_ids) == len(cams) if compare == "count" else not missing
+        if normal:
+            out[mon] = ("normal", len(cams), 0, [], len(passes))
+        else:
+            ok = sum(1 for c in cams if c in seen_ids)
+            out[mon] = ("abnormal", ok, len(cams) - ok, missing, len(passes))
+    return out
+
+
+@SETTINGS
+@given(
+    listed=st.dictionaries(st.sampled_from(["m1", "m2", "m3"]), st.lists(st.sampled_from(["a", "b", "c"]), min_size=1, max_size=4),
+                           min_size=1, max_size=3),
+    seen=st.dictionaries(st.sampled_from(["m1", "m2", "m4"]), st.lists(st.sampled_from(["a", "b", "c", "d", None]), min_size=1,
+                                                                        max_size=5), max_size=3),
+    compare=st.sampled_from(["count", "set"]),
+)
+def test_monitor_health_matches_rules(spark, listed, seen, compare):
+    from gantry.operators.monitors import monitor_health
+
+    roster = spark.createDataFrame([(m, c) for m, cs in listed.items() for c in cs], "monitor_id string, camera_id string")
+    rows = [(dt.date(2024, 1, 1), m, c, "P", T0, 1, "1", "01") for m, cs in seen.items() for c in cs]
+    p = spark.createDataFrame(rows, PASSES)
+    got = {r["monitor_id"]: (r["status"], r["normal_camera_count"], r["abnormal_camera_count"], r["missing_camera_ids"],
+                             r["car_count"]) for r in monitor_health(p, roster, compare=compare).collect()}
+    assert got == brute_health(listed, seen, compare)
