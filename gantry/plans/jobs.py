@@ -243,11 +243,3 @@ def run_following_cars_job(tasks: DataFrame, passes: DataFrame, stored_index: Da
     spark = passes.sparkSession
     return spark.read.parquet(target).where(F.col("task_id") == F.lit(int(task_id)))
 
-
-def passes_for_task(tasks: DataFrame, passes: DataFrame, task_id: int) -> DataFrame:
-    """The passes a task's date range selects (empty for an unknown or unusable task)."""
-    s = _settings_or_none(tasks, task_id)
-    if s is None:
-        return passes.limit(0)
-    return passes_in_range(passes, s.start_date, s.end_date)
-

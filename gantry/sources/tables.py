@@ -18,10 +18,6 @@ def read_table(spark: SparkSession, name: str, base_dir: str | None = None, data
     return spark.table(f"{database}.{name}" if database else name)
 
 
-def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, n, base_dir) for n in names]
-
-
 def register_views(spark: SparkSession, base_dir: str, names=tuple(TABLE_SCHEMAS)) -> None:
     """Register each named Parquet table of ``base_dir`` as a temporary view."""
     for n in names:
