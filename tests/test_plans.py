@@ -15,6 +15,7 @@ BATCH_QUERIES = [
     "monitor_health", "monitor_time_index", "network_state", "normalize_feed", "pass_gaps", "route_prefix_counts",
     "sample_cars", "sample_quotas", "task_passes", "task_route_funnels", "task_top_monitors", "top_monitor_passes",
     "tracks_through_monitor", "watchlist_history", "merge_slot_index", "unpack_slot_index", "speed_percentiles",
+    "plate_presence", "segment_travel_times", "area_hourly_flow", "cloned_plate_suspects", "convoy_groups",
 ]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF")
 
