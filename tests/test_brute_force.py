@@ -139,3 +139,21 @@ def test_monitor_health_matches_rules(spark, listed, seen, compare):
     got = {r["monitor_id"]: (r["status"], r["normal_camera_count"], r["abnormal_camera_count"], r["missing_camera_ids"],
                              r["car_count"]) for r in monitor_health(p, roster, compare=compare).collect()}
     assert got == brute_health(listed, seen, compare)
+
+
+@SETTINGS
+@given(
+    hours=st.dictionaries(st.tuples(st.integers(1, 3), st.integers(0, 23)), st.integers(1, 500), min_size=1, max_size=12),
+    n=st.integers(0, 5000),
+)
+def test_sample_quotas_match_formula(spark, hours, n):
+    from gantry.operators.sampling import sample_quotas
+
+    rows = [(dt.date(2024, 1, d), h, c) for (d, h), c in hours.items()]
+    hourly = spark.createDataFrame(rows, "day date, hour int, cars long")
+    days = {d for d, _ in hours}
+    per_day = n // len(days)
+    day_sum = {d: sum(c for (dd, _), c in hours.items() if dd == d) for d in days}
+    expected = {(dt.date(2024, 1, d), h): min(c, int((c / day_sum[d]) * per_day)) for (d, h), c in hours.items()}
+    got = {(r["day"], r["hour"]): r["quota"] for r in sample_quotas(hourly, n).collect()}
+    assert got == expected
