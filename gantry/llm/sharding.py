@@ -9,24 +9,27 @@ from pyspark.sql import functions as F
 SLOT_BLOCKS = 4096
 
 
-def _draw(key: Column, shard: int, weight: float) -> Column:
-    """An exponential arrival time of the shard for this key; the heavier the shard, the earlier."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(shard)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    return F.struct((-F.log(uniform) / F.lit(float(weight))).alias("at"), F.lit(shard).alias("shard"))
+def rendezvous_draws(key: Column, weights: Sequence[float]) -> Column:
+    """An array with each shard's draw for the key: an exponential arrival time, the earlier the heavier the shard."""
+    if not weights or min(weights) <= 0:
+        raise ValueError("every shard needs a positive weight")
+    key = F.coalesce(key.cast("string"), F.lit(""))
+
+    def draw(weight: Column, shard: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(key, shard), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+        return F.struct((-F.log(uniform) / weight).alias("at"), shard.alias("shard"))
 
+    return F.transform(F.array(*(F.lit(float(w)) for w in weights)), draw)
 
-def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
-    """The shard whose draw for the key comes first.
+
+def first_shard(draws: Column) -> Column:
+    """The shard whose draw comes first.
 
     Each draw depends on the key and that shard alone. A new shard therefore
     only takes keys to itself, a removed one only gives its own away, and each
     shard receives keys in proportion to its weight.
     """
-    if not weights or min(weights) <= 0:
-        raise ValueError("every shard needs a positive weight")
-    key = F.coalesce(key.cast("string"), F.lit(""))
-    draws = [_draw(key, i, w) for i, w in enumerate(weights)]
-    return (F.least(*draws) if len(draws) > 1 else draws[0])["shard"]
+    return F.array_min(draws)["shard"]
 
 
 def assign_shards(docs: DataFrame, weights: Sequence[float], new_weight: float = 1.0) -> DataFrame:
@@ -41,10 +44,11 @@ def assign_shards(docs: DataFrame, weights: Sequence[float], new_weight: float =
     """
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     block = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(SLOT_BLOCKS))
-    shard = rendezvous_shard(F.col("doc_id"), weights)
+    draws = rendezvous_draws(F.col("doc_id"), [*weights, new_weight])
+    shard = first_shard(F.slice(draws, 1, len(weights)))
     placed = docs.select(
         "doc_id", (F.octet_length(data) + 1).cast("long").alias("size"), F.crc32(data).alias("text_crc32"), F.lit("key").alias("law"),
-        shard.alias("shard"), rendezvous_shard(F.col("doc_id"), [*weights, new_weight]).alias("grown_shard"), block.alias("block"))
+        shard.alias("shard"), first_shard(draws).alias("grown_shard"), block.alias("block"))
     before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     # One row per shard and block at most, whatever the number of documents.
     starts = (
