@@ -1,8 +1,9 @@
 """Encoding of texts into the pieces of a SentencePiece vocabulary, and decoding back."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, groupby, pairwise
 
 import ahocorasick
 import numpy as np
@@ -16,7 +17,8 @@ from gantry.llm.text import Kept
 
 SPACE = "▁"
 #: Encodings of words and checks of piece pairs that a worker keeps.
-CACHE_SIZE = 500_000
+CACHE_SIZE = 250_000
+DOCS_AT_ONCE = 500
 ENCODED = StructType().add("n_tokens", "long").add("ids", ArrayType(IntegerType())).add("restored", BooleanType())
 
 
@@ -47,18 +49,27 @@ def load_vocabulary(model_file: str) -> Vocabulary:
         model.unk_id(), all(s == int(s) for s in scores))
 
 
+#: Stand for the start of a word, and for a position that no piece has reached.
+START, OPEN = -1, -2
+
+
 class _Follows(dict):
-    """Whether merging keeps a piece apart from the one before it, by that one."""
+    """Whether merging keeps a piece apart from the one before it, by the id of that one."""
 
     def __init__(self, piece: str, coder: "PieceCoder"):
-        super().__init__({"": True})
+        super().__init__({START: True, OPEN: False})
         self.piece, self.coder = piece, coder
 
-    def __missing__(self, before: str) -> bool:
+    def __missing__(self, before: int) -> bool:
         self.coder.count_pair()
-        apart = self[before] = self.coder.merged(before + self.piece) == [before, self.piece]
+        left = self.coder.v.pieces[before]
+        apart = self[before] = self.coder.merged(left + self.piece) == [left, self.piece]
         return apart
 
+    def forget(self) -> None:
+        self.clear()
+        self[START], self[OPEN] = True, False
+
 
 class PieceCoder:
     """Encoder and decoder over an Aho-Corasick automaton of the vocabulary.
@@ -71,18 +82,17 @@ class PieceCoder:
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        self.v = vocabulary
-        self.rank = {p: s for i, (p, s) in enumerate(zip(vocabulary.pieces, vocabulary.scores, strict=True)) if i not in vocabulary.hidden_ids}
-        self.ids = {vocabulary.pieces[i]: i for i in range(len(vocabulary.pieces)) if i not in vocabulary.hidden_ids}
+        self.v, self.pairs = vocabulary, 0
+        self.ids = {p: i for i, p in enumerate(vocabulary.pieces) if i not in vocabulary.hidden_ids}
+        self.sizes = [len(p) for p in vocabulary.pieces]
         self.automaton = ahocorasick.Automaton()
-        self.pairs = 0
-        for piece in self.ids:
+        for piece, i in self.ids.items():
             if not vocabulary.merges or self.merged(piece) == [piece]:
-                self.automaton.add_word(piece, (piece, len(piece), _Follows(piece, self)))
+                self.automaton.add_word(piece, (i, len(piece), _Follows(piece, self)))
         self.automaton.make_automaton()
-        self.words = Kept(self._encode_word, CACHE_SIZE)
+        self.words = Kept(lambda word: self._encode_part(SPACE + word), CACHE_SIZE)
         byte_values = {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
-        self.data = [byte_values.get(i, b"" if i in vocabulary.hidden_ids else p.encode()) for i, p in enumerate(vocabulary.pieces)]
+        self.data = [byte_values.get(i, b"" if i in vocabulary.hidden_ids else p.replace(SPACE, " ").encode()) for i, p in enumerate(vocabulary.pieces)]
         self.data[vocabulary.unknown_id] = " ⁇ ".encode()
         # Where no piece holds a line break, or a space after a letter, texts can be encoded in parts.
         self.by_line = not any("\n" in p for p in self.ids)
@@ -94,116 +104,124 @@ class PieceCoder:
         if self.pairs > CACHE_SIZE:
             self.pairs = 0
             for _, _, follows in self.automaton.values():
-                follows.clear()
-                follows[""] = True
+                follows.forget()
 
     def merged(self, text: str) -> list[str]:
         """Merge neighbours, best score first and leftmost among equals, until none form a piece."""
-        parts = list(text)
+        parts, ids, scores = list(text), self.ids, self.v.scores
         while True:
-            best, at = None, -1
-            for i in range(len(parts) - 1):
-                score = self.rank.get(parts[i] + parts[i + 1])
-                if score is not None and (best is None or score > best):
-                    best, at = score, i
-            if at < 0:
+            pairs = [ids.get(a + b) for a, b in pairwise(parts)]
+            ranked = [(scores[i], -at) for at, i in enumerate(pairs) if i is not None]
+            if not ranked:
                 return parts
+            at = -max(ranked)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    def _ranked_path(self, word: str) -> list[str]:
-        last: list[str | None] = [None] * (len(word) + 1)
-        last[0] = ""
-        if not self.ids.keys() >= set(word):
-            return self._ranked_path_with_unknown(word)
-        for end, (piece, size, follows) in self.automaton.iter(word):
-            if last[end + 1] is None and follows[last[end + 1 - size]]:
-                last[end + 1] = piece
-        return last
-
-    def _ranked_path_with_unknown(self, word: str) -> list[str]:
-        """As above; a character that is no piece itself stands alone where no piece fits."""
-        last: list[str | None] = [""] + [None] * len(word)
-        matches: dict[int, list] = {}
-        for end, match in self.automaton.iter(word):
-            matches.setdefault(end, []).append(match)
-        for end, char in enumerate(word):
-            fits = (piece for piece, size, follows in matches.get(end, ()) if follows[last[end + 1 - size]])
-            last[end + 1] = next(fits, char)
-        return last
-
-    def _scored_path(self, word: str) -> list[str]:
-        last = [""] + list(word)
-        least = min(self.rank.values(), default=0.0) - 10
-        best = [0.0] + [float("-inf")] * len(word)
+    def _encode_part(self, text: str) -> tuple[int, ...]:
+        """Ids of a part of a text that no piece reaches beyond."""
+        if self.by_line and "\n" in text and len(text) > 1:
+            lines = [self._encode_part(line) if line else () for line in text.split("\n")]
+            feed = self._encode_part("\n")
+            return tuple(chain(lines[0], *((*feed, *line) for line in lines[1:])))
+        if not self.v.merges:
+            return self._by_score(text)
+        last = [OPEN] * len(text)
+        last.append(START)  # also at index -1, before the first character
+        for end, (piece, size, follows) in self.automaton.iter(text):
+            if last[end] == OPEN and follows[last[end - size]]:
+                last[end] = piece
+        if OPEN in last:
+            return self._with_unknown(text)
+        at, out, sizes = len(text) - 1, [], self.sizes
+        while at >= 0:
+            out.append(last[at])
+            at -= sizes[last[at]]
+        return tuple(reversed(out))
+
+    def _with_unknown(self, text: str) -> tuple[int, ...]:
+        """Merge a text with characters that are no pieces between those characters."""
+        out: list[int] = []
+        for known, part in groupby(text, self.ids.__contains__):
+            if known:
+                out += self._encode_part("".join(part))
+            else:
+                self._add_unknown(out, "".join(part))
+        return tuple(out)
+
+    def _add_unknown(self, out: list[int], chars: str) -> None:
+        if self.v.byte_ids:
+            out += [self.v.byte_ids[b] for b in chars.encode("utf-8")]
+        elif not out or out[-1] != self.v.unknown_id:
+            out.append(self.v.unknown_id)
+
+    def _by_score(self, text: str) -> tuple[int, ...]:
+        unknown, scores = min(self.v.scores) - 10, self.v.scores
+        best, last = [0.0] + [float("-inf")] * len(text), [OPEN] * (len(text) + 1)
         done = 0
-        for end, (piece, _, _) in chain(self.automaton.iter(word), [(len(word), ("", 0, None))]):
+        for end, (piece, size, _) in chain(self.automaton.iter(text), [(len(text), (OPEN, 0, None))]):
             for i in range(done, end):
-                if best[i] + least > best[i + 1]:
-                    best[i + 1], last[i + 1] = best[i] + least, word[i]
+                if best[i] + unknown > best[i + 1]:
+                    best[i + 1], last[i + 1] = best[i] + unknown, OPEN
             done = max(done, end)
-            if piece:
-                score = best[end + 1 - len(piece)] + self.rank[piece]
-                if score > best[end + 1]:
-                    best[end + 1], last[end + 1] = score, piece
-        return last
-
-    def _encode_word(self, word: str) -> tuple[int, ...]:
-        if self.by_line and "\n" in word and len(word) > 1:
-            lines = [self.words[line] if line else () for line in word.split("\n")]
-            return tuple(chain(lines[0], *((*self.words["\n"], *line) for line in lines[1:])))
-        last = self._ranked_path(word) if self.v.merges else self._scored_path(word)
-        at, found = len(word), []
+            if size and best[end + 1 - size] + scores[piece] > best[end + 1]:
+                best[end + 1], last[end + 1] = best[end + 1 - size] + scores[piece], piece
+        at, found = len(text), []
         while at:
-            found.append(last[at])
-            at -= len(last[at])
+            size = 1 if last[at] == OPEN else self.sizes[last[at]]
+            found.append((last[at], text[at - size : at]))
+            at -= size
         out: list[int] = []
-        for piece in reversed(found):
-            if piece in self.ids:
-                out.append(self.ids[piece])
-            elif self.v.byte_ids:
-                out += [self.v.byte_ids[b] for b in piece.encode("utf-8")]
-            elif not out or out[-1] != self.v.unknown_id:
-                out.append(self.v.unknown_id)
+        for piece, chars in reversed(found):
+            if piece == OPEN:
+                self._add_unknown(out, chars)
+            else:
+                out.append(piece)
         return tuple(out)
 
-    def _split(self, text: str) -> list[str]:
-        """Cut before each run of spaces; the first word gets the leading space of the model."""
-        words = text.split(" ")
-        if "" not in words:
-            return [SPACE + w for w in words]
-        out, spaces = [], ""
-        for w in words:
-            spaces += SPACE
-            if w:
-                out.append(spaces + w)
-                spaces = ""
-        return out + [spaces] if spaces else out
-
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, text: str) -> list[int]:
         """The ids of a text; an empty text has none."""
         if not text:
-            return np.empty(0, np.int32)
+            return []
         text = text.replace(SPACE, " ")
         if not self.by_word:
-            return np.array(self._encode_word(SPACE + text.replace(" ", SPACE)), np.int32)
-        return np.fromiter(chain.from_iterable(map(self.words.__getitem__, self._split(text))), np.int32)
-
-    def decode(self, ids) -> str:
+            return list(self._encode_part(SPACE + text.replace(" ", SPACE)))
+        words = text.split(" ")
+        if "" in words:  # spaces in a row belong to the word after them
+            words, spaces = [], ""
+            for word in text.split(" "):
+                if word:
+                    words.append(spaces + word)
+                    spaces = ""
+                else:
+                    spaces += SPACE
+            if spaces:
+                words.append(spaces[1:])
+        return list(chain.from_iterable(map(self.words.__getitem__, words)))
+
+    def decode(self, ids: Iterable[int]) -> str:
         """The text of a sequence of ids, without the leading space of the model."""
-        text = b"".join(map(self.data.__getitem__, ids)).decode("utf-8", "replace").replace(SPACE, " ")
+        text = b"".join(map(self.data.__getitem__, ids)).decode("utf-8", "replace")
         return text[1:] if text.startswith(" ") else text
 
 
+@lru_cache(maxsize=1)
+def _coder(vocabulary: Vocabulary) -> PieceCoder:
+    """One coder for all tasks of a worker, so that they share what it remembers."""
+    return PieceCoder(vocabulary)
+
+
 def _coded(vocabulary) -> F.pandas_udf:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        coder = PieceCoder(vocabulary.value)
-        for texts in batches:
-            ids, same = [], []
-            for text in texts:
-                text = text or ""
-                ids.append(coder.encode(text))
-                same.append(coder.decode(ids[-1].tolist()) == text.replace(SPACE, " "))
-            yield pd.DataFrame({"n_tokens": [len(x) for x in ids], "ids": ids, "restored": same})
+        coder = _coder(vocabulary.value)
+        for batch in batches:
+            for at in range(0, len(batch), DOCS_AT_ONCE):
+                ids, same = [], []
+                for text in batch.iloc[at : at + DOCS_AT_ONCE]:
+                    text = text or ""
+                    found = coder.encode(text)
+                    same.append(coder.decode(found) == text.replace(SPACE, " "))
+                    ids.append(np.array(found, np.int32))
+                yield pd.DataFrame({"n_tokens": [len(x) for x in ids], "ids": ids, "restored": same})
 
     return F.pandas_udf(run, ENCODED)
 
@@ -224,8 +242,8 @@ def decode_documents(coded: DataFrame, model_file: str) -> DataFrame:
     vocabulary = coded.sparkSession.sparkContext.broadcast(load_vocabulary(model_file))
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = PieceCoder(vocabulary.value)
+        coder = _coder(vocabulary.value)
         for batch in batches:
-            yield pd.Series(["" if ids is None else coder.decode(ids.tolist()) for ids in batch], dtype=object)
+            yield pd.Series(["" if ids is None else coder.decode(ids) for ids in batch], dtype=object)
 
     return coded.select("doc_id", F.pandas_udf(run, "string")("ids").alias("text"))
