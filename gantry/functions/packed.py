@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from gantry.functions.timekeys import second_text
 
 TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
-_TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _c(c: Column | str) -> Column:

@@ -52,7 +52,7 @@ def cars_passes_in_range(passes: DataFrame, cars: Iterable[str] | DataFrame, sta
     scoped = passes_in_range(passes, start, end)
     if isinstance(cars, DataFrame):
         keys = broadcast_if_small(cars.select("car").where(F.col("car").isNotNull()).distinct())
-        return scoped.join(keys, "car", "left_semi")
+        return scoped.join(keys, "car", "left_semi").select(*scoped.columns)
     return scoped.where(F.col("car").isin(sorted(set(cars))))
 
 

@@ -56,11 +56,11 @@ def hourly_monitor_flow(passes: DataFrame, start=None, end=None) -> DataFrame:
     )
 
 
-def approx_monitor_daily_cars(passes: DataFrame, start=None, end=None, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct plates per load date and monitor."""
+def approx_monitor_daily_cars(passes: DataFrame, start=None, end=None, sketch_bits: int = 14) -> DataFrame:
+    """Sketched estimate of distinct plates per load date and monitor; exact for small counts."""
     return (
         passes_in_range(passes, start, end)
         .where(F.col("car").isNotNull())
         .groupBy("date", "monitor_id")
-        .agg(F.approx_count_distinct("car", rsd).cast("double").alias("est_cars"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("car", sketch_bits)).cast("double").alias("est_cars"))
     )

@@ -31,13 +31,13 @@ def hourly_distinct_cars(passes: DataFrame, start=None, end=None) -> DataFrame:
     )
 
 
-def approx_hourly_distinct_cars(passes: DataFrame, start=None, end=None, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct plates per day and hour, with relative error ``rsd``."""
+def approx_hourly_distinct_cars(passes: DataFrame, start=None, end=None, sketch_bits: int = 14) -> DataFrame:
+    """Sketched estimate of distinct plates per day and hour; exact for small counts, within 2 % for large ones."""
     return (
         passes_in_range(passes, start, end)
         .where(F.col("car").isNotNull())
         .groupBy(*_hour_keys())
-        .agg(F.approx_count_distinct("car", rsd).cast("double").alias("est_cars"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("car", sketch_bits)).cast("double").alias("est_cars"))
     )
 
 

@@ -26,9 +26,9 @@ from gantry.functions.timekeys import (
 from gantry.operators.filters import as_date, passes_in_range
 from gantry.session import broadcast_if_small
 
-#: Tracks are cut into buckets of this many seconds of action time (a day) for
+#: Tracks are cut into buckets of this many seconds of action time (an hour) for
 #: position and neighbour lookups; smaller buckets split very busy plates further.
-TRACK_BUCKET_SECONDS = 86_400
+TRACK_BUCKET_SECONDS = 3_600
 
 
 def track_order() -> list[Column]:
@@ -173,7 +173,7 @@ def track_neighbours(
         summary_cols.append(F.lag("_last").over(wb).alias("_prev_last"))
     summary = sizes.select(*part, *summary_cols)
     # The summary grows with the facts: shuffle it to the ranked rows' partitioning rather than broadcast it.
-    out = ranked.join(summary.hint("shuffle_hash"), part, "left")
+    out = ranked.join(summary.hint("merge"), part, "left")
     extra = []
     if behind:
         extra += [

@@ -36,7 +36,8 @@ from gantry.operators.speed import fastest_passes, top_speeding_monitors
 from gantry.operators.tasks import TaskError, task_settings
 from gantry.operators.tracks import car_tracks, timed_tracks
 from gantry.schemas import DETAIL_COLUMNS
-from gantry.sources.sinks import append_result, save_result
+from gantry.session import new_run_dir
+from gantry.sources.sinks import replace_task_rows, save_result
 
 #: The fixed monitor groups compared for plate collisions: the first four and the next four sites.
 COLLISION_GROUP_A = ("000000", "000001", "000002", "000003")
@@ -111,7 +112,7 @@ def run_monitor_flow_job(tasks: DataFrame, passes: DataFrame, roster: DataFrame,
                          collision_areas: Sequence[str] = COLLISION_AREAS) -> DataFrame:
     """Camera health, busiest and speeding monitors with their passes, and plate collisions.
 
-    Appends ``monitor_state``, ``topn_monitor_car_count``,
+    Writes ``monitor_state``, ``topn_monitor_car_count``,
     ``topn_monitor_detail_info``, ``top10_speed_detail``,
     ``area_collision_cars`` and ``monitor_collision_cars``; returns the state row.
 
@@ -123,30 +124,29 @@ def run_monitor_flow_job(tasks: DataFrame, passes: DataFrame, roster: DataFrame,
     both collisions.
     """
     s = task_settings(tasks, task_id)
-    top_n = s.top_num if s.top_num is not None else 5
+    if s.top_num is None:
+        raise TaskError(f"task {task_id} has no topNum")
+    top_n = s.top_num
     start, end = s.start_date, s.end_date
     profile = monitor_profile(passes, start, end).persist()
     try:
         state = _stamp(network_state_text(network_state(health_from_profile(profile, roster))), task_id)
-        append_result(state.select(*STATE_COLUMNS), _table(out_dir, "monitor_state"))
+        stored = replace_task_rows(state.select(*STATE_COLUMNS), _table(out_dir, "monitor_state"), task_id)
         counts = profile.select("monitor_id", F.col("seen_passes").alias("car_count"))
         top = top_monitors(passes, roster, top_n, counts=counts)
-        append_result(_stamp(top, task_id), _table(out_dir, "topn_monitor_car_count"))
+        replace_task_rows(_stamp(top, task_id), _table(out_dir, "topn_monitor_car_count"), task_id)
         speeding = top_speeding_monitors(profile.select("monitor_id", "low", "normal", "medium", "high"), 5)
         busy = top_monitor_passes(passes, roster, top_n, start, end, top=top)
-        append_result(_stamp(busy, task_id), _table(out_dir, "topn_monitor_detail_info"))
+        replace_task_rows(_stamp(busy, task_id), _table(out_dir, "topn_monitor_detail_info"), task_id)
         fastest = fastest_passes(passes, 5, 10, start, end, top=speeding).select(*DETAIL_COLUMNS)
-        append_result(_stamp(fastest, task_id), _table(out_dir, "top10_speed_detail"))
+        replace_task_rows(_stamp(fastest, task_id), _table(out_dir, "top10_speed_detail"), task_id)
         both = collisions_by_plate(passes, collision_areas[0], collision_areas[1], group_a, group_b, start, end).persist()
         try:
-            append_result(_stamp(both.where("in_areas").select("car"), task_id), _table(out_dir, "area_collision_cars"))
-            append_result(_stamp(both.where("in_groups").select("car"), task_id), _table(out_dir, "monitor_collision_cars"))
+            replace_task_rows(_stamp(both.where("in_areas").select("car"), task_id), _table(out_dir, "area_collision_cars"), task_id)
+            replace_task_rows(_stamp(both.where("in_groups").select("car"), task_id), _table(out_dir, "monitor_collision_cars"), task_id)
         finally:
             both.unpersist()
-        spark = passes.sparkSession
-        target = _table(out_dir, "monitor_state")
-        stored = spark.read.parquet(target) if out_dir else spark.table(target)
-        return stored.where(F.col("task_id") == F.lit(int(task_id)))
+        return stored
     finally:
         profile.unpersist()
 
@@ -170,18 +170,13 @@ def run_car_sampling_job(tasks: DataFrame, passes: DataFrame, task_id: int, out_
     if s.extract_num is None:
         raise TaskError(f"task {task_id} has no extractNum")
     sample = car_sample_for_task(tasks, passes, task_id, seed)
-    target = _table(out_dir, "random_extract_car")
-    append_result(sample, target)
-    spark = passes.sparkSession
-    stored = (spark.read.parquet(target) if out_dir else spark.table(target)).where(
-        F.col("task_id") == F.lit(int(task_id))
-    )
+    stored = replace_task_rows(sample, _table(out_dir, "random_extract_car"), task_id)
     detail = sampled_car_passes(passes, stored, s.start_date, s.end_date)
-    append_result(_stamp(detail.select(*DETAIL_COLUMNS), task_id), _table(out_dir, "random_extract_car_detail_info"))
+    replace_task_rows(_stamp(detail.select(*DETAIL_COLUMNS), task_id), _table(out_dir, "random_extract_car_detail_info"), task_id)
     tracks = car_tracks(detail)
-    append_result(
+    replace_task_rows(
         _stamp(tracks.select(F.date_format("date", "yyyy-MM-dd").alias("date"), "car", pack_track("track").alias("track")), task_id),
-        _table(out_dir, "car_track"),
+        _table(out_dir, "car_track"), task_id,
     )
     return stored
 
@@ -197,16 +192,12 @@ def route_funnel_for_task(tasks: DataFrame, passes: DataFrame, task_id: int) ->
 
 
 def run_route_funnel_job(tasks: DataFrame, passes: DataFrame, task_id: int, out_dir: str | None) -> DataFrame:
-    """Append the task's funnel to ``route_funnel`` and return it."""
+    """Store the task's funnel in ``route_funnel`` and return it."""
     s = task_settings(tasks, task_id)
     if not s.road_flow:
         raise TaskError(f"task {task_id} names no route")
     result = _stamp(route_funnel_for_task(tasks, passes, task_id), task_id)
-    target = _table(out_dir, "route_funnel")
-    append_result(result, target)
-    spark = passes.sparkSession
-    stored = spark.read.parquet(target) if out_dir else spark.table(target)
-    return stored.where(F.col("task_id") == F.lit(int(task_id))).drop("task_id")
+    return replace_task_rows(result, _table(out_dir, "route_funnel"), task_id).drop("task_id")
 
 
 # ---------------------------------------------------------------- following cars
@@ -232,14 +223,15 @@ def run_following_cars_job(tasks: DataFrame, passes: DataFrame, stored_index: Da
     s = task_settings(tasks, task_id)
     run_date = run_date or dt.date.today()
     tracks = timed_tracks(passes, run_date, s.start_date, s.end_date)
-    append_result(
+    replace_task_rows(
         _stamp(tracks.select(F.date_format("date", "yyyy-MM-dd").alias("date"), "car", pack_timed_track("track").alias("track")), task_id),
-        _table(out_dir, "car_track"),
+        _table(out_dir, "car_track"), task_id,
     )
     merged = following_cars_index(tasks, passes, stored_index, task_id)
     others = stored_index.where(F.col("task_id") != F.lit(int(task_id))).select(*merged.columns)
-    target = _table(out_dir, "range_time_cars")
-    save_result(others.unionByName(merged), target)
-    spark = passes.sparkSession
-    return spark.read.parquet(target).where(F.col("task_id") == F.lit(int(task_id)))
+    spark, target, run_dir = passes.sparkSession, _table(out_dir, "range_time_cars"), new_run_dir(passes.sparkSession, "range-time-cars")
+    others.unionByName(merged).write.parquet(run_dir)  # the target may be the table that is read
+    save_result(spark.read.parquet(run_dir), target)
+    stored = spark.read.parquet(target) if out_dir else spark.table(target)
+    return stored.where(F.col("task_id") == F.lit(int(task_id)))
 

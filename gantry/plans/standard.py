@@ -32,8 +32,10 @@ from gantry.operators import (
 from gantry.plans import jobs
 from gantry.schemas import PASS_COLUMNS
 from gantry.session import new_run_dir
+from gantry.sources.sinks import replace_task_rows, save_result
 from gantry.sources.tables import read_table
 from gantry.sources.text import export_passes_tsv as _export_passes_tsv
+from gantry.sources.text import read_lines, write_lines
 from gantry.streaming import jobs as sjobs
 from gantry.streaming.sources import read_feed_stream
 from gantry.streaming.speed import SPEED_COLUMNS
@@ -253,12 +255,13 @@ def segment_travel_times(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def export_car_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
     t = tracks.car_tracks(_passes(spark, base_dir))
-    return t.select(
+    rows = t.select(
         F.lit(EXPORT_TASK_ID).cast("long").alias("task_id"),
         F.date_format("date", "yyyy-MM-dd").alias("date"),
         "car",
         pack_track("track").alias("track"),
     )
+    return replace_task_rows(rows, f"{new_run_dir(spark, 'export_car_tracks')}/car_track", EXPORT_TASK_ID)
 
 
 def route_prefix_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -307,7 +310,9 @@ def unpack_slot_index(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merge_slot_index(spark: SparkSession, base_dir: str) -> DataFrame:
     fresh = cotravel.monitor_time_index(_passes(spark, base_dir), "last", *MERGE_RANGE)
-    return cotravel.merge_slot_index(_t(spark, base_dir, "range_time_cars"), fresh, MERGE_TASK_ID)
+    merged, target = cotravel.merge_slot_index(_t(spark, base_dir, "range_time_cars"), fresh, MERGE_TASK_ID), new_run_dir(spark, "merge_slot_index")
+    save_result(merged, target)
+    return spark.read.parquet(target)
 
 
 # ------------------------------------------------------------------ tasks
@@ -339,7 +344,9 @@ def feed_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def export_passes_tsv(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _export_passes_tsv(_passes(spark, base_dir))
+    folder = new_run_dir(spark, "export_passes_tsv")
+    write_lines(_export_passes_tsv(_passes(spark, base_dir)), folder)
+    return read_lines(spark, folder)
 
 
 # ------------------------------------------------------------------ jobs

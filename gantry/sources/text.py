@@ -24,17 +24,20 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+def _roster_fields(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    fields = F.split(F.regexp_replace("line", "\r\\z", ""), "\t", -1)
+    sound = (F.size("fields") == 2) & ~F.array_contains("fields", "")
+    return read_lines(spark, paths).select("line", fields.alias("fields")).withColumn("sound", sound)
+
+
 def read_roster_tsv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Roster rows (monitor, camera) from headerless tab-separated text."""
-    return (
-        spark.read.schema(ROSTER)
-        .option("sep", "\t")
-        .option("quote", "")
-        .option("header", "false")
-        .option("mode", "DROPMALFORMED")
-        .csv(paths)
-        .where(F.col("monitor_id").isNotNull() & F.col("camera_id").isNotNull())
-    )
+    """Roster rows (monitor, camera) from headerless tab-separated text: the lines with two filled fields."""
+    return _roster_fields(spark, paths).where("sound").select(*(F.get("fields", i).alias(c) for i, c in enumerate(ROSTER.names)))
+
+
+def roster_rejects(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The lines that :func:`read_roster_tsv` leaves out, with ``reason``."""
+    return _roster_fields(spark, paths).where("not sound").select("line", F.lit("fields").alias("reason"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -68,7 +71,7 @@ def load_warehouse(
     """Replace the pass table with the accepted lines of the given files.
 
     Lines are parsed with the feed rules; rejected lines go to the quarantine
-    folder with their reason. ``table_path`` (and ``roster_table_path``) is a
+    folder with their reason, those of the roster to one beside it whose name ends in ``-roster``. ``table_path`` (and ``roster_table_path``) is a
     folder, or a catalog table name when it contains no ``/``. The table is Parquet partitioned by ``date`` and
     is overwritten, so loading the same files twice leaves the same table.
     Returns the loaded table.
@@ -77,9 +80,10 @@ def load_warehouse(
     # from the files alone when executors are lost.
     parsed = parse_lines(read_lines(spark, pass_paths))
     rejected_rows(parsed, ["line"]).write.mode("overwrite").parquet(quarantine_path)
-    save_result(accepted_rows(parsed, [], PASS_COLUMNS).repartition("date"), table_path, ["date"])
+    save_result(accepted_rows(parsed, [], PASS_COLUMNS).hint("rebalance", F.col("date")), table_path, ["date"])
     if roster_paths is not None and roster_table_path is not None:
         save_result(read_roster_tsv(spark, roster_paths), roster_table_path)
+        roster_rejects(spark, roster_paths).write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}-roster")
     if "/" not in table_path:
         return spark.table(table_path).select(*PASS_COLUMNS)
     return read_pass_table(spark, table_path)

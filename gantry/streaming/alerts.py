@@ -28,5 +28,7 @@ def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
     """The current watch list at ``path`` (Parquet); a missing list is an empty one."""
     try:
         return spark.read.schema(WATCHLIST).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], WATCHLIST)

@@ -1,14 +1,13 @@
 """Sliding-window speed per monitor, on arrival time or on event time.
 
-The same function serves batch and streaming input. For a stream, the
-watermark bounds the window state; each micro-batch in update mode emits the
-current value of every window it touched, so the latest emitted row per
-(window, monitor) is the final one.
+The same function serves tables and the batches of a stream. Counts and sums
+of separate batches add up to those of the whole, so windows on arrival time
+need neither state nor a watermark, and no message can come too late.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gantry.operators.feed import accepted_messages
@@ -47,14 +46,9 @@ def sliding_speed(
     )
 
 
-def feed_sliding_speed(feed: DataFrame, window: str = "60 seconds", slide: str = "10 seconds",
-                       watermark: str = "2 minutes") -> DataFrame:
-    """Sliding speed over a feed's accepted messages, on arrival time; rejected lines take no part.
-
-    The watermark applies to streaming input only.
-    """
-    accepted = accepted_messages(feed)
-    return sliding_speed(accepted, window, slide, "arrived", watermark if feed.isStreaming else None)
+def feed_sliding_speed(feed: DataFrame, window: str = "60 seconds", slide: str = "10 seconds") -> DataFrame:
+    """Sliding speed over the accepted messages of a table or batch, on arrival time; rejected lines take no part."""
+    return sliding_speed(accepted_messages(feed), window, slide, "arrived")
 
 
 def event_time_speed(feed: DataFrame, window: str = "60 seconds", slide: str = "10 seconds",
@@ -64,11 +58,8 @@ def event_time_speed(feed: DataFrame, window: str = "60 seconds", slide: str = "
     return sliding_speed(accepted, window, slide, "action_time", watermark if feed.isStreaming else None)
 
 
-def latest_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Final sliding-speed rows from an update log written batch by batch (latest batch wins)."""
-    log = spark.read.parquet(folder)
-    keys = ["window_start", "monitor_id"]
-    latest = F.max_by(F.struct(*[c for c in SPEED_COLUMNS if c not in keys]), F.col("batch_id"))
-    return log.groupBy(*keys).agg(latest.alias("_v")).select(
-        "window_start", "_v.window_end", "monitor_id", "_v.passes", "_v.speed_sum", "_v.mean_speed"
-    )
+def total_speeds(parts: DataFrame) -> DataFrame:
+    """Add up the counts and sums that several batches hold for the same window and monitor."""
+    totals = parts.groupBy("window_start", "window_end", "monitor_id").agg(
+        F.sum("passes").alias("passes"), F.sum("speed_sum").alias("speed_sum"))
+    return totals.withColumn("mean_speed", F.expr("speed_sum div passes")).select(*SPEED_COLUMNS)
