@@ -60,6 +60,45 @@ def observed_roster(passes: DataFrame, start=None, end=None) -> DataFrame:
     )
 
 
+def camera_outages(passes: DataFrame, roster: DataFrame, start=None, end=None) -> DataFrame:
+    """From when to when each roster camera saw nothing: one row per longest run of dark days.
+
+    Only days on which any camera loaded passes count. ``ongoing`` marks an
+    outage that reaches the latest of them. Sightings are first reduced to one
+    row per camera and day; what is collected per camera is bounded by the
+    number of days.
+    """
+    scoped = passes_in_range(passes, start, end)
+    loaded = scoped.agg(F.array_sort(F.collect_set("date")).alias("_days"))
+    numbered = loaded.select(F.posexplode("_days").alias("_day", "date"))
+    seen = scoped.select("monitor_id", "camera_id", "date").distinct().join(F.broadcast(numbered), "date")
+    cameras = (
+        roster.select("monitor_id", "camera_id").distinct()
+        .join(seen, ["monitor_id", "camera_id"], "left")
+        .groupBy("monitor_id", "camera_id")
+        .agg(F.array_sort(F.collect_list("_day")).alias("_seen"))
+        .withColumn("_days", loaded.scalar())
+    )
+    marks = F.concat(F.array(F.lit(-1)), F.col("_seen"), F.array(F.size("_days")))
+    between = F.transform(
+        F.slice("_marks", 2, F.size("_marks")),
+        lambda mark, i: F.struct((F.get("_marks", i) + 1).alias("first"), (mark - 1).alias("last")),
+    )
+    return (
+        cameras.withColumn("_marks", marks)
+        .select("monitor_id", "camera_id", "_days", F.explode(between).alias("_dark"))
+        .where("_dark.first <= _dark.last")
+        .select(
+            "monitor_id",
+            "camera_id",
+            F.get("_days", F.col("_dark.first")).alias("first_day"),
+            F.get("_days", F.col("_dark.last")).alias("last_day"),
+            (F.col("_dark.last") - F.col("_dark.first") + 1).cast("long").alias("days"),
+            (F.col("_dark.last") == F.size("_days") - 1).alias("ongoing"),
+        )
+    )
+
+
 def _classify(j: DataFrame, keys: list[str], compare: str) -> DataFrame:
     """Classify listed monitors joined to what was seen.
 

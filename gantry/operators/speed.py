@@ -72,3 +72,27 @@ def speed_percentiles(passes: DataFrame, start=None, end=None, accuracy: int = 1
         .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
         .select("monitor_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p85"))
     )
+
+
+def repeat_speeders(passes: DataFrame, min_speed: int = 120, min_days: int = 2, start=None, end=None) -> DataFrame:
+    """Plates caught at ``min_speed`` or more on at least ``min_days`` calendar days.
+
+    An offence is one monitor at one moment, however many rows report it.
+    """
+    offences = (
+        passes_in_range(passes, start, end)
+        .where(F.col("car").isNotNull() & (F.col("speed") >= min_speed))
+        .groupBy("car", "monitor_id", "action_time")
+        .agg(F.max("speed").alias("speed"))
+    )
+    return (
+        offences.groupBy("car")
+        .agg(
+            F.count(F.lit(1)).alias("offences"),
+            F.count_distinct(F.to_date("action_time")).alias("days"),
+            F.count_distinct("monitor_id").alias("monitors"),
+            F.max("speed").alias("max_speed"),
+            F.max("action_time").alias("last_offence"),
+        )
+        .where(F.col("days") >= min_days)
+    )

@@ -35,6 +35,7 @@ from gantry.operators.sampling import sample_cars, sample_rows, sampled_car_pass
 from gantry.operators.speed import fastest_passes, top_speeding_monitors
 from gantry.operators.tasks import TaskError, task_settings
 from gantry.operators.tracks import car_tracks, timed_tracks
+from gantry.operators.trips import trip_matrix, trips
 from gantry.schemas import DETAIL_COLUMNS
 from gantry.session import new_run_dir
 from gantry.sources.sinks import replace_task_rows, save_result
@@ -181,6 +182,18 @@ def run_car_sampling_job(tasks: DataFrame, passes: DataFrame, task_id: int, out_
     return stored
 
 
+# ---------------------------------------------------------------- trip matrix
+
+def run_trip_matrix_job(passes: DataFrame, areas: DataFrame, out_dir: str | None, start=None, end=None) -> DataFrame:
+    """Replace the tables ``trips`` (one row per trip) and ``trip_matrix`` (trips from area to area); return the latter."""
+    spark, stored = passes.sparkSession, []
+    for name, build in (("trips", lambda: trips(passes, start, end)), ("trip_matrix", lambda: trip_matrix(stored[0], areas))):
+        target = _table(out_dir, name)
+        save_result(build(), target)
+        stored.append(spark.read.parquet(target) if out_dir else spark.table(target))
+    return stored[1]
+
+
 # ---------------------------------------------------------------- route funnel
 
 def route_funnel_for_task(tasks: DataFrame, passes: DataFrame, task_id: int) -> DataFrame:

@@ -28,6 +28,7 @@ from gantry.operators import (
     speed,
     tasks,
     tracks,
+    trips,
 )
 from gantry.plans import jobs
 from gantry.schemas import PASS_COLUMNS
@@ -151,6 +152,10 @@ def network_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitors.network_state(monitor_health(spark, base_dir))
 
 
+def camera_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monitors.camera_outages(_passes(spark, base_dir), _t(spark, base_dir, "roster"))
+
+
 def daily_monitor_health(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitors.daily_monitor_health(_passes(spark, base_dir), _t(spark, base_dir, "roster"))
 
@@ -189,6 +194,10 @@ def fastest_passes(spark: SparkSession, base_dir: str) -> DataFrame:
     return speed.fastest_passes(_passes(spark, base_dir), 5, 10)
 
 
+def repeat_speeders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return speed.repeat_speeders(_passes(spark, base_dir))
+
+
 def speed_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return speed.speed_percentiles(_passes(spark, base_dir))
 
@@ -253,6 +262,10 @@ def segment_travel_times(spark: SparkSession, base_dir: str) -> DataFrame:
     return tracks.segment_travel_times(_passes(spark, base_dir), max_gap_seconds=3600)
 
 
+def driven_routes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trips.driven_routes(_passes(spark, base_dir))
+
+
 def export_car_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
     t = tracks.car_tracks(_passes(spark, base_dir))
     rows = t.select(
@@ -372,6 +385,10 @@ def car_sampling_job(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def trip_matrix_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.run_trip_matrix_job(_passes(spark, base_dir), _t(spark, base_dir, "areas"), new_run_dir(spark, "trip_matrix_job"))
+
+
 def route_funnel_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.run_route_funnel_job(
         _t(spark, base_dir, "tasks"), _passes(spark, base_dir), ROUTE_FUNNEL_TASK,
