@@ -103,11 +103,11 @@ def collisions_by_plate(passes: DataFrame, area_a: str, area_b: str, group_a: It
     ``in_areas`` equals membership in ``area_collision`` and ``in_groups``
     membership in ``monitor_collision``; plates in neither are dropped.
     """
-    a, b, _ = _groups(group_a, group_b)
+    a, b, both = _groups(group_a, group_b)
     area, m = F.col("area_id"), F.col("monitor_id")
     flags = (
         passes_in_range(passes, start, end)
-        .where(F.col("car").isNotNull())
+        .where(F.col("car").isNotNull() & (area.isin(area_a, area_b) | m.isin(both)))
         .groupBy("car")
         .agg(
             F.max(F.coalesce(area == area_a, F.lit(False))).alias("_aa"),

@@ -26,11 +26,13 @@ def monitor_summary(passes: DataFrame, start=None, end=None) -> DataFrame:
     latest = F.max(F.when(F.col("area_id").isNotNull(), F.struct("action_time", "area_id")))
     return (
         passes_in_range(passes, start, end)
+        .groupBy("monitor_id", "camera_id")
+        .agg(latest.alias("_latest"), F.count(F.lit(1)).alias("_n"))
         .groupBy("monitor_id")
         .agg(
-            latest["area_id"].alias("area_id"),
-            F.array_sort(F.collect_set("camera_id")).alias("camera_ids"),
-            F.count(F.lit(1)).alias("car_count"),
+            F.max("_latest")["area_id"].alias("area_id"),
+            F.array_sort(F.collect_list("camera_id")).alias("camera_ids"),
+            F.sum("_n").alias("car_count"),
         )
         .select(
             "monitor_id",
@@ -138,26 +140,25 @@ def _classify(j: DataFrame, keys: list[str], compare: str) -> DataFrame:
 
 
 def _seen(passes: DataFrame, keys: list[str]) -> DataFrame:
-    return passes.groupBy(*keys, "monitor_id").agg(
-        F.collect_set("camera_id").alias("seen_ids"), F.count(F.lit(1)).alias("seen_passes")
+    per_camera = passes.groupBy(*keys, "monitor_id", "camera_id").agg(F.count(F.lit(1)).alias("_n"))
+    return per_camera.groupBy(*keys, "monitor_id").agg(
+        F.collect_list("camera_id").alias("seen_ids"), F.sum("_n").alias("seen_passes")
     )
 
 
 def monitor_profile(passes: DataFrame, start=None, end=None) -> DataFrame:
     """One row per monitor with traffic: cameras seen, pass count and speed band counts.
 
-    A single aggregation over the facts that health, the busiest monitors
-    and the speeding ranking can all be derived from; it has one row per
-    monitor, so it is cheap to keep.
+    A single pass over the facts that health, the busiest monitors and the
+    speeding ranking can all be derived from; it has one row per monitor, so
+    it is cheap to keep.
     """
+    per_camera = passes_in_range(passes, start, end).groupBy("monitor_id", "camera_id").agg(
+        F.count(F.lit(1)).alias("seen_passes"), *speed_band_counts("speed"))
+    counts = [c for c in per_camera.columns if c not in ("monitor_id", "camera_id")]
     return (
-        passes_in_range(passes, start, end)
-        .groupBy("monitor_id")
-        .agg(
-            F.collect_set("camera_id").alias("seen_ids"),
-            F.count(F.lit(1)).alias("seen_passes"),
-            *speed_band_counts("speed"),
-        )
+        per_camera.groupBy("monitor_id")
+        .agg(F.collect_list("camera_id").alias("seen_ids"), *(F.sum(c).alias(c) for c in counts))
     )
 
 

@@ -2,9 +2,7 @@
 
 A sample of ``n`` cars is split equally over the days with traffic, then over
 each day's hours in proportion to the hour's distinct plates, and each hour's
-quota is drawn without replacement by a seeded hash. Everything stays in
-DataFrames: the two day-level figures are scalar subqueries and the hourly
-table (one row per hour of the range) is the only thing broadcast.
+quota is drawn without replacement by a seeded hash.
 """
 
 from __future__ import annotations
@@ -14,7 +12,10 @@ from pyspark.sql import functions as F
 
 from gantry.functions.timekeys import date_hour
 from gantry.operators.filters import passes_in_range
-from gantry.session import broadcast_if_small
+from gantry.session import broadcast_if_small, cut_lineage
+
+#: An hour's plates are drawn in two to the power of this many slices.
+SLICE_BITS = 8
 
 
 def _hour_keys():
@@ -60,19 +61,29 @@ def sample_cars(passes: DataFrame, n: int, seed: int = 0, start=None, end=None)
 
     Every plate of an hour has the same chance: plates are ranked by a hash
     of (seed, day, hour, plate), so the same seed and input give the same
-    sample. The window sorts distinct plates per hour, never raw passes.
+    sample. An hour is cut into slices of that hash, whose sizes tell how many
+    plates each slice gives, so that no task sorts a whole hour.
     """
     scoped = passes_in_range(passes, start, end).where(F.col("car").isNotNull())
-    candidates = scoped.select(*_hour_keys(), "car").distinct()
-    # The hourly counts come from the same distinct (day, hour, plate) rows the draw ranks.
-    hourly = candidates.groupBy("day", "hour").agg(F.count(F.lit(1)).alias("cars"))
-    quotas = sample_quotas(hourly, n).where(F.col("quota") > 0)
-    drawn = candidates.join(broadcast_if_small(quotas.select("day", "hour", "quota")), ["day", "hour"])
-    rank_key = F.xxhash64(F.lit(int(seed)), F.col("day"), F.col("hour"), F.col("car"))
-    w = Window.partitionBy("day", "hour").orderBy(rank_key, F.col("car"))
+    candidates = (
+        scoped.select(*_hour_keys(), "car").distinct()
+        .withColumn("_rank", F.xxhash64(F.lit(int(seed)), F.col("day"), F.col("hour"), F.col("car")))
+        .withColumn("_slice", F.shiftright("_rank", 64 - SLICE_BITS))
+    )
+    slices = cut_lineage(candidates.groupBy("day", "hour", "_slice").agg(F.count(F.lit(1)).alias("_n")))
+    quotas = sample_quotas(slices.groupBy("day", "hour").agg(F.sum("_n").alias("cars")), n)
+    earlier = Window.partitionBy("day", "hour").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    left = (
+        slices.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        .join(quotas.select("day", "hour", "quota"), ["day", "hour"])
+        .select("day", "hour", "_slice", (F.col("quota") - F.col("_before")).alias("_left"))
+        .where(F.col("_left") > 0)
+    )
+    w = Window.partitionBy("day", "hour", "_slice").orderBy("_rank", "car")
     return (
-        drawn.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") <= F.col("quota"))
+        candidates.join(left, ["day", "hour", "_slice"])
+        .withColumn("_rn", F.row_number().over(w))
+        .where(F.col("_rn") <= F.col("_left"))
         .select("day", "hour", "car")
     )
 

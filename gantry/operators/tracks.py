@@ -24,7 +24,6 @@ from gantry.functions.timekeys import (
     whole_seconds_between,
 )
 from gantry.operators.filters import as_date, passes_in_range
-from gantry.session import broadcast_if_small
 
 #: Tracks are cut into buckets of this many seconds of action time (an hour) for
 #: position and neighbour lookups; smaller buckets split very busy plates further.
@@ -265,8 +264,7 @@ def cloned_plate_suspects(
     (consecutive passes at different monitors at most ``max_gap_seconds``
     apart). A step is suspect when its segment has at least ``min_trips``
     trips and the step took less than ``ratio`` times the typical time: the
-    same plate on two vehicles, or a misread. The per-segment table has one
-    row per monitor pair and is joined after a size check.
+    same plate on two vehicles, or a misread.
     """
     gaps = pass_gaps(passes, start, end).where(
         F.col("prev_monitor_id").isNotNull()
@@ -285,6 +283,6 @@ def cloned_plate_suspects(
         .where(F.col("_trips") >= min_trips)
         .drop("_trips")
     )
-    return gaps.join(broadcast_if_small(typical), ["from_monitor_id", "to_monitor_id"]).where(
+    return gaps.join(typical, ["from_monitor_id", "to_monitor_id"]).where(
         F.col("gap_seconds") < F.lit(float(ratio)) * F.col("typical_seconds")
     ).select("car", "from_monitor_id", "to_monitor_id", "arrived_at", "gap_seconds", "typical_seconds")

@@ -104,6 +104,10 @@ def area_road_flow(spark: SparkSession, base_dir: str) -> DataFrame:
     return roads.area_road_flow(passes_with_area_name(spark, base_dir))
 
 
+def area_road_flow_salted(spark: SparkSession, base_dir: str) -> DataFrame:
+    return roads.area_road_flow_salted(passes_with_area_name(spark, base_dir))
+
+
 def area_top_roads(spark: SparkSession, base_dir: str) -> DataFrame:
     return roads.area_top_roads(area_road_flow(spark, base_dir), 3)
 
