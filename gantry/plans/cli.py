@@ -9,7 +9,7 @@ Run with ``spark-submit`` (shipping the package with ``--py-files``) or
         --out /live/out --checkpoint /live/ckpt
     python -m gantry query monitor_health --tables /data/traffic --out /reports/monitor_health
 
-Tables are read as ``<tables>/<name>.parquet``. The session comes from
+Tables are read as ``<tables>/<name>.parquet``, or by jobs from the catalog. The session comes from
 ``spark-submit`` configuration; ``spark.checkpoint.dir`` must name a folder
 all executors share.
 """
@@ -20,7 +20,7 @@ import argparse
 import datetime as dt
 import inspect
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gantry.plans import jobs, standard
 from gantry.session import configure_for_scale
@@ -28,7 +28,7 @@ from gantry.sources.sinks import save_result
 from gantry.sources.tables import read_table
 from gantry.sources.text import load_warehouse
 from gantry.streaming import jobs as live
-from gantry.streaming.sources import read_feed_stream
+from gantry.streaming.sources import read_feed_stream, read_kafka_feed
 
 
 def _queries() -> list[str]:
@@ -43,7 +43,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="command", required=True)
     for name in ("area-top-roads", "monitor-flow", "car-sampling", "route-funnel", "following-cars"):
         j = sub.add_parser(name, help=f"run the {name} job for one task")
-        j.add_argument("--tables", required=True, help="folder of input Parquet tables")
+        j.add_argument("--tables", help="folder of input Parquet tables (default: catalog tables)")
+        j.add_argument("--database", help="catalog database of the input tables")
         j.add_argument("--task-id", type=int, required=True)
         j.add_argument("--out", help="folder for result tables (default: catalog tables)")
         if name == "car-sampling":
@@ -52,13 +53,13 @@ def build_parser() -> argparse.ArgumentParser:
             j.add_argument("--index", help="stored five-minute index (default: <tables>/range_time_cars.parquet)")
             j.add_argument("--run-date", type=dt.date.fromisoformat, default=None)
     r = sub.add_parser("realtime", help="run the live sliding-speed and watch-list job")
-    r.add_argument("--feed", required=True, help="folder where feed message files land")
+    _add_feed(r)
     r.add_argument("--watchlist", required=True)
     r.add_argument("--out", required=True)
     r.add_argument("--checkpoint", required=True)
     r.add_argument("--trigger", default=live.DEFAULT_TRIGGER, help="micro-batch interval, or 'available-now' to drain and stop")
     i = sub.add_parser("ingest", help="append parsed feed messages to the pass table, exactly once")
-    i.add_argument("--feed", required=True)
+    _add_feed(i)
     i.add_argument("--table", required=True)
     i.add_argument("--quarantine", required=True)
     i.add_argument("--checkpoint", required=True)
@@ -76,6 +77,16 @@ def build_parser() -> argparse.ArgumentParser:
     return p
 
 
+def _add_feed(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--feed", help="folder where feed message files land")
+    source.add_argument("--kafka", help="Kafka servers to read the feed's topics from")
+
+
+def _feed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_kafka_feed(spark, args.kafka) if args.kafka else read_feed_stream(spark, args.feed)
+
+
 def _trigger(value: str) -> str | None:
     return None if value == "available-now" else value
 
@@ -86,7 +97,7 @@ def main(argv: list[str] | None = None) -> None:
     configure_for_scale(spark)
 
     def t(name: str):
-        return read_table(spark, name, args.tables)
+        return read_table(spark, name, args.tables, args.database)
 
     if args.command == "area-top-roads":
         jobs.run_area_top_roads_job(t("tasks"), t("passes"), t("areas"), args.task_id, args.out)
@@ -100,11 +111,11 @@ def main(argv: list[str] | None = None) -> None:
         index = spark.read.parquet(args.index) if args.index else t("range_time_cars")
         jobs.run_following_cars_job(t("tasks"), t("passes"), index, args.task_id, args.out, args.run_date)
     elif args.command == "realtime":
-        run = live.start_realtime(read_feed_stream(spark, args.feed), args.watchlist, args.out, args.checkpoint,
+        run = live.start_realtime(_feed(spark, args), args.watchlist, args.out, args.checkpoint,
                                   _trigger(args.trigger))
         run.await_all()
     elif args.command == "ingest":
-        for q in live.start_feed_ingest(read_feed_stream(spark, args.feed), args.table, args.quarantine,
+        for q in live.start_feed_ingest(_feed(spark, args), args.table, args.quarantine,
                                         args.checkpoint, _trigger(args.trigger)):
             q.awaitTermination()
     elif args.command == "load-warehouse":

@@ -19,6 +19,14 @@ def test_job_and_query_from_the_command_line(spark, sf0001, scratch):
     assert spark.read.parquet(f"{scratch}/health").count() > 0
 
 
+def test_job_reads_catalog_tables(spark, sf0001, scratch):
+    from gantry.sources.tables import register_views
+
+    register_views(spark, sf0001, ("tasks", "passes", "areas"))
+    main(["area-top-roads", "--task-id", "7", "--out", scratch])
+    assert spark.read.parquet(f"{scratch}/area_top_roads").count() > 0
+
+
 def test_live_commands_drain_and_stop(spark, sf0001, scratch):
     from gantry.operators.feed import normalize_feed
     from gantry.sources.tables import read_table
