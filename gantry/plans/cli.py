@@ -7,7 +7,10 @@ Run with ``spark-submit`` (shipping the package with ``--py-files``) or
         --tables /data/traffic --task-id 7 --out /warehouse/results
     python -m gantry realtime --feed /landing/feed --watchlist /ref/watchlist \
         --out /live/out --checkpoint /live/ckpt
-    python -m gantry query monitor_health --tables /data/traffic --out /reports/monitor_health
+    python -m gantry query top_monitors --tables /data/traffic --out /reports/busiest \
+        --start 2026-03-05 --end 2026-03-11 --set n=10
+    python -m gantry deliver --result /warehouse/results/route_funnel \
+        --url jdbc:mysql://db/traffic --table route_funnel
 
 Tables are read as ``<tables>/<name>.parquet``, or by jobs from the catalog. The session comes from
 ``spark-submit`` configuration; ``spark.checkpoint.dir`` must name a folder
@@ -24,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gantry.plans import jobs, standard
 from gantry.session import configure_for_scale
+from gantry.sources.jdbc import read_jdbc, write_jdbc
 from gantry.sources.sinks import save_result
 from gantry.sources.tables import read_table
 from gantry.sources.text import load_warehouse
@@ -45,6 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
         j = sub.add_parser(name, help=f"run the {name} job for one task")
         j.add_argument("--tables", help="folder of input Parquet tables (default: catalog tables)")
         j.add_argument("--database", help="catalog database of the input tables")
+        j.add_argument("--tasks-url", help="JDBC address of a database to read the tasks table from")
         j.add_argument("--task-id", type=int, required=True)
         j.add_argument("--out", help="folder for result tables (default: catalog tables)")
         if name == "car-sampling":
@@ -70,13 +75,39 @@ def build_parser() -> argparse.ArgumentParser:
     w.add_argument("--quarantine", required=True)
     w.add_argument("--roster-lines", nargs="*")
     w.add_argument("--roster-table")
-    q = sub.add_parser("query", help="run one query with its standard parameters and save the result")
+    q = sub.add_parser("query", help="run one query and save the result")
     q.add_argument("name", choices=_queries())
     q.add_argument("--tables", required=True)
     q.add_argument("--out", required=True)
+    q.add_argument("--start", type=dt.date.fromisoformat, help="first load date of the passes (default: all)")
+    q.add_argument("--end", type=dt.date.fromisoformat, help="last load date of the passes (default: all)")
+    q.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                   help="a parameter of the query, such as n=10 or route=000002,000015")
+    d = sub.add_parser("deliver", help="copy a stored result table to a database table, replacing its rows")
+    d.add_argument("--result", required=True, help="folder or catalog table of the result")
+    d.add_argument("--url", required=True, help="JDBC address of the database")
+    d.add_argument("--table", required=True)
     return p
 
 
+def query_parameters(name: str, settings: list[str], start: dt.date | None = None, end: dt.date | None = None) -> dict:
+    """Keyword arguments of the query ``name`` from ``NAME=VALUE`` texts and a date range.
+
+    Values take the type of the parameter's default; lists are separated by commas.
+    """
+    known, found = inspect.signature(getattr(standard, name)).parameters, {}
+    for setting in settings:
+        key, _, value = setting.partition("=")
+        if key not in known or known[key].default is inspect.Parameter.empty:
+            raise ValueError(f"{name} has no parameter {key!r}")
+        default = known[key].default
+        found[key] = value.split(",") if isinstance(default, tuple) else type(default)(value)
+    dates = {k: v for k, v in (("start", start), ("end", end)) if v is not None}
+    if dates and "dates" not in known:
+        raise ValueError(f"{name} takes no date range")
+    return found | dates
+
+
 def _add_feed(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--feed", help="folder where feed message files land")
@@ -97,6 +128,8 @@ def main(argv: list[str] | None = None) -> None:
     configure_for_scale(spark)
 
     def t(name: str):
+        if name == "tasks" and args.tasks_url:
+            return read_jdbc(spark, args.tasks_url, name)
         return read_table(spark, name, args.tables, args.database)
 
     if args.command == "area-top-roads":
@@ -121,7 +154,11 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "load-warehouse":
         load_warehouse(spark, args.lines, args.table, args.quarantine, args.roster_lines, args.roster_table)
     elif args.command == "query":
-        save_result(getattr(standard, args.name)(spark, args.tables), args.out)
+        chosen = query_parameters(args.name, args.set, args.start, args.end)
+        save_result(getattr(standard, args.name)(spark, args.tables, **chosen), args.out)
+    elif args.command == "deliver":
+        result = spark.read.parquet(args.result) if "/" in args.result else spark.table(args.result)
+        write_jdbc(result, args.url, args.table, replace=True)
 
 
 if __name__ == "__main__":

@@ -2,7 +2,8 @@
 
 Each function takes ``(spark, base_dir)``, reads the Parquet tables it needs
 from ``base_dir`` (``<base_dir>/<table>.parquet``) and returns the query's
-DataFrame over the whole tables. Date ranges default to all loaded days.
+DataFrame over the whole tables. Queries on passes also take ``start`` and
+``end``, the first and last load date (default: all), and named parameters.
 Jobs that write result tables write them to a fresh folder under the
 session's shared folder (``spark.checkpoint.dir``).
 """
@@ -10,6 +11,7 @@ session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,210 +70,210 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, name, base_dir)
 
 
-def _passes(spark, base_dir):
-    return _t(spark, base_dir, "passes")
+def _passes(spark, base_dir, start=None, end=None):
+    return filters.passes_in_range(_t(spark, base_dir, "passes"), start, end)
 
 
 # ------------------------------------------------------------------ scans and filters
 
-def passes_in_range(spark: SparkSession, base_dir: str) -> DataFrame:
-    return filters.passes_in_range(_passes(spark, base_dir))
+def passes_in_range(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return filters.passes_in_range(_passes(spark, base_dir, **dates))
 
 
-def area_passes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return filters.area_passes(_passes(spark, base_dir), ONE_AREA)
+def area_passes(spark: SparkSession, base_dir: str, area: str = ONE_AREA, **dates) -> DataFrame:
+    return filters.area_passes(_passes(spark, base_dir, **dates), area)
 
 
-def monitor_group_passes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return filters.monitor_group_passes(_passes(spark, base_dir), GROUP_A)
+def monitor_group_passes(spark: SparkSession, base_dir: str, monitors: Sequence[str] = GROUP_A, **dates) -> DataFrame:
+    return filters.monitor_group_passes(_passes(spark, base_dir, **dates), monitors)
 
 
-def cars_passes_in_range(spark: SparkSession, base_dir: str) -> DataFrame:
-    return filters.cars_passes_in_range(_passes(spark, base_dir), PLATES)
+def cars_passes_in_range(spark: SparkSession, base_dir: str, cars: Sequence[str] = PLATES, **dates) -> DataFrame:
+    return filters.cars_passes_in_range(_passes(spark, base_dir, **dates), cars)
 
 
-def watchlist_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return filters.watchlist_history(_passes(spark, base_dir), _t(spark, base_dir, "watchlist"))
+def watchlist_history(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return filters.watchlist_history(_passes(spark, base_dir, **dates), _t(spark, base_dir, "watchlist"))
 
 
 # ------------------------------------------------------------------ roads
 
-def passes_with_area_name(spark: SparkSession, base_dir: str) -> DataFrame:
-    return roads.passes_with_area_name(_passes(spark, base_dir), _t(spark, base_dir, "areas"))
+def passes_with_area_name(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return roads.passes_with_area_name(_passes(spark, base_dir, **dates), _t(spark, base_dir, "areas"))
 
 
-def area_road_flow(spark: SparkSession, base_dir: str) -> DataFrame:
-    return roads.area_road_flow(passes_with_area_name(spark, base_dir))
+def area_road_flow(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return roads.area_road_flow(passes_with_area_name(spark, base_dir, **dates))
 
 
-def area_road_flow_salted(spark: SparkSession, base_dir: str) -> DataFrame:
-    return roads.area_road_flow_salted(passes_with_area_name(spark, base_dir))
+def area_road_flow_salted(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return roads.area_road_flow_salted(passes_with_area_name(spark, base_dir, **dates))
 
 
-def area_top_roads(spark: SparkSession, base_dir: str) -> DataFrame:
-    return roads.area_top_roads(area_road_flow(spark, base_dir), 3)
+def area_top_roads(spark: SparkSession, base_dir: str, n: int = 3, **dates) -> DataFrame:
+    return roads.area_top_roads(area_road_flow(spark, base_dir, **dates), n)
 
 
-def area_hourly_flow(spark: SparkSession, base_dir: str) -> DataFrame:
-    return roads.area_hourly_flow(_passes(spark, base_dir), _t(spark, base_dir, "areas"))
+def area_hourly_flow(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return roads.area_hourly_flow(_passes(spark, base_dir, **dates), _t(spark, base_dir, "areas"))
 
 
-def road_flow_levels(spark: SparkSession, base_dir: str) -> DataFrame:
-    return roads.road_flow_levels(area_road_flow(spark, base_dir))
+def road_flow_levels(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return roads.road_flow_levels(area_road_flow(spark, base_dir, **dates))
 
 
 # ------------------------------------------------------------------ collisions
 
-def area_collision(spark: SparkSession, base_dir: str) -> DataFrame:
-    return collisions.area_collision(_passes(spark, base_dir), AREA_A, AREA_B)
+def area_collision(spark: SparkSession, base_dir: str, area_a: str = AREA_A, area_b: str = AREA_B, **dates) -> DataFrame:
+    return collisions.area_collision(_passes(spark, base_dir, **dates), area_a, area_b)
 
 
-def monitor_collision(spark: SparkSession, base_dir: str) -> DataFrame:
-    return collisions.monitor_collision(_passes(spark, base_dir), GROUP_A, GROUP_B)
+def monitor_collision(spark: SparkSession, base_dir: str, group_a: Sequence[str] = GROUP_A, group_b: Sequence[str] = GROUP_B, **dates) -> DataFrame:
+    return collisions.monitor_collision(_passes(spark, base_dir, **dates), group_a, group_b)
 
 
-def collision_evidence(spark: SparkSession, base_dir: str) -> DataFrame:
-    return collisions.collision_evidence(_passes(spark, base_dir), GROUP_A, GROUP_B)
+def collision_evidence(spark: SparkSession, base_dir: str, group_a: Sequence[str] = GROUP_A, group_b: Sequence[str] = GROUP_B, **dates) -> DataFrame:
+    return collisions.collision_evidence(_passes(spark, base_dir, **dates), group_a, group_b)
 
 
-def area_pair_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return collisions.area_pair_collisions(_passes(spark, base_dir))
+def area_pair_collisions(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return collisions.area_pair_collisions(_passes(spark, base_dir, **dates))
 
 
 # ------------------------------------------------------------------ monitors and health
 
-def monitor_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return monitors.monitor_summary(_passes(spark, base_dir))
+def monitor_summary(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return monitors.monitor_summary(_passes(spark, base_dir, **dates))
 
 
 def roster_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitors.roster_summary(_t(spark, base_dir, "roster"))
 
 
-def monitor_health(spark: SparkSession, base_dir: str) -> DataFrame:
-    return monitors.monitor_health(_passes(spark, base_dir), _t(spark, base_dir, "roster"))
+def monitor_health(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return monitors.monitor_health(_passes(spark, base_dir, **dates), _t(spark, base_dir, "roster"))
 
 
-def network_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    return monitors.network_state(monitor_health(spark, base_dir))
+def network_state(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return monitors.network_state(monitor_health(spark, base_dir, **dates))
 
 
-def camera_outages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return monitors.camera_outages(_passes(spark, base_dir), _t(spark, base_dir, "roster"))
+def camera_outages(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return monitors.camera_outages(_passes(spark, base_dir, **dates), _t(spark, base_dir, "roster"))
 
 
-def daily_monitor_health(spark: SparkSession, base_dir: str) -> DataFrame:
-    return monitors.daily_monitor_health(_passes(spark, base_dir), _t(spark, base_dir, "roster"))
+def daily_monitor_health(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return monitors.daily_monitor_health(_passes(spark, base_dir, **dates), _t(spark, base_dir, "roster"))
 
 
-def top_monitors(spark: SparkSession, base_dir: str) -> DataFrame:
-    return monitors.top_monitors(_passes(spark, base_dir), _t(spark, base_dir, "roster"), 5)
+def top_monitors(spark: SparkSession, base_dir: str, n: int = 5, **dates) -> DataFrame:
+    return monitors.top_monitors(_passes(spark, base_dir, **dates), _t(spark, base_dir, "roster"), n)
 
 
-def top_monitor_passes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return monitors.top_monitor_passes(_passes(spark, base_dir), _t(spark, base_dir, "roster"), 5)
+def top_monitor_passes(spark: SparkSession, base_dir: str, n: int = 5, **dates) -> DataFrame:
+    return monitors.top_monitor_passes(_passes(spark, base_dir, **dates), _t(spark, base_dir, "roster"), n)
 
 
-def observed_roster(spark: SparkSession, base_dir: str) -> DataFrame:
-    return monitors.observed_roster(_passes(spark, base_dir))
+def observed_roster(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return monitors.observed_roster(_passes(spark, base_dir, **dates))
 
 
-def monitor_summary_with_area(spark: SparkSession, base_dir: str) -> DataFrame:
-    return monitors.monitor_summary_with_area(monitor_summary(spark, base_dir), _t(spark, base_dir, "areas"))
+def monitor_summary_with_area(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return monitors.monitor_summary_with_area(monitor_summary(spark, base_dir, **dates), _t(spark, base_dir, "areas"))
 
 
-def area_name_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return monitors.area_name_summary(monitor_summary_with_area(spark, base_dir), AREA_NAME)
+def area_name_summary(spark: SparkSession, base_dir: str, area_name: str = AREA_NAME, **dates) -> DataFrame:
+    return monitors.area_name_summary(monitor_summary_with_area(spark, base_dir, **dates), area_name)
 
 
 # ------------------------------------------------------------------ speed
 
-def speed_bands(spark: SparkSession, base_dir: str) -> DataFrame:
-    return speed.speed_bands(_passes(spark, base_dir))
+def speed_bands(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return speed.speed_bands(_passes(spark, base_dir, **dates))
 
 
-def top_speeding_monitors(spark: SparkSession, base_dir: str) -> DataFrame:
-    return speed.top_speeding_monitors(speed_bands(spark, base_dir), 5)
+def top_speeding_monitors(spark: SparkSession, base_dir: str, n: int = 5, **dates) -> DataFrame:
+    return speed.top_speeding_monitors(speed_bands(spark, base_dir, **dates), n)
 
 
-def fastest_passes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return speed.fastest_passes(_passes(spark, base_dir), 5, 10)
+def fastest_passes(spark: SparkSession, base_dir: str, n: int = 5, k: int = 10, **dates) -> DataFrame:
+    return speed.fastest_passes(_passes(spark, base_dir, **dates), n, k)
 
 
-def repeat_speeders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return speed.repeat_speeders(_passes(spark, base_dir))
+def repeat_speeders(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return speed.repeat_speeders(_passes(spark, base_dir, **dates))
 
 
-def speed_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return speed.speed_percentiles(_passes(spark, base_dir))
+def speed_percentiles(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return speed.speed_percentiles(_passes(spark, base_dir, **dates))
 
 
 # ------------------------------------------------------------------ reports
 
-def late_pass_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.late_pass_report(_passes(spark, base_dir))
+def late_pass_report(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return reports.late_pass_report(_passes(spark, base_dir, **dates))
 
 
-def duplicate_passes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.duplicate_passes(_passes(spark, base_dir))
+def duplicate_passes(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return reports.duplicate_passes(_passes(spark, base_dir, **dates))
 
 
-def daily_monitor_flow(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.daily_monitor_flow(_passes(spark, base_dir))
+def daily_monitor_flow(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return reports.daily_monitor_flow(_passes(spark, base_dir, **dates))
 
 
-def hourly_monitor_flow(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.hourly_monitor_flow(_passes(spark, base_dir))
+def hourly_monitor_flow(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return reports.hourly_monitor_flow(_passes(spark, base_dir, **dates))
 
 
-def approx_hourly_distinct_cars(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sampling.approx_hourly_distinct_cars(_passes(spark, base_dir))
+def approx_hourly_distinct_cars(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return sampling.approx_hourly_distinct_cars(_passes(spark, base_dir, **dates))
 
 
-def approx_monitor_daily_cars(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.approx_monitor_daily_cars(_passes(spark, base_dir))
+def approx_monitor_daily_cars(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return reports.approx_monitor_daily_cars(_passes(spark, base_dir, **dates))
 
 
 # ------------------------------------------------------------------ tracks and funnels
 
-def car_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tracks.car_tracks(_passes(spark, base_dir))
+def car_tracks(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return tracks.car_tracks(_passes(spark, base_dir, **dates))
 
 
-def timed_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tracks.timed_tracks(_passes(spark, base_dir), RUN_DATE)
+def timed_tracks(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return tracks.timed_tracks(_passes(spark, base_dir, **dates), RUN_DATE)
 
 
-def cars_at_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tracks.cars_at_monitor(_passes(spark, base_dir), ONE_MONITOR)
+def cars_at_monitor(spark: SparkSession, base_dir: str, monitor: str = ONE_MONITOR, **dates) -> DataFrame:
+    return tracks.cars_at_monitor(_passes(spark, base_dir, **dates), monitor)
 
 
-def tracks_through_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tracks.tracks_through_monitor(_passes(spark, base_dir), ONE_MONITOR)
+def tracks_through_monitor(spark: SparkSession, base_dir: str, monitor: str = ONE_MONITOR, **dates) -> DataFrame:
+    return tracks.tracks_through_monitor(_passes(spark, base_dir, **dates), monitor)
 
 
-def pass_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tracks.pass_gaps(_passes(spark, base_dir))
+def pass_gaps(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return tracks.pass_gaps(_passes(spark, base_dir, **dates))
 
 
-def plate_presence(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tracks.plate_presence(_passes(spark, base_dir))
+def plate_presence(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return tracks.plate_presence(_passes(spark, base_dir, **dates))
 
 
-def cloned_plate_suspects(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tracks.cloned_plate_suspects(_passes(spark, base_dir))
+def cloned_plate_suspects(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return tracks.cloned_plate_suspects(_passes(spark, base_dir, **dates))
 
 
-def segment_travel_times(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tracks.segment_travel_times(_passes(spark, base_dir), max_gap_seconds=3600)
+def segment_travel_times(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return tracks.segment_travel_times(_passes(spark, base_dir, **dates), max_gap_seconds=3600)
 
 
-def driven_routes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return trips.driven_routes(_passes(spark, base_dir))
+def driven_routes(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return trips.driven_routes(_passes(spark, base_dir, **dates))
 
 
-def export_car_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = tracks.car_tracks(_passes(spark, base_dir))
+def export_car_tracks(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    t = tracks.car_tracks(_passes(spark, base_dir, **dates))
     rows = t.select(
         F.lit(EXPORT_TASK_ID).cast("long").alias("task_id"),
         F.date_format("date", "yyyy-MM-dd").alias("date"),
@@ -281,44 +283,44 @@ def export_car_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
     return replace_task_rows(rows, f"{new_run_dir(spark, 'export_car_tracks')}/car_track", EXPORT_TASK_ID)
 
 
-def route_prefix_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return funnel.route_prefix_counts(_passes(spark, base_dir), ROUTE)
+def route_prefix_counts(spark: SparkSession, base_dir: str, route: Sequence[str] = ROUTE, **dates) -> DataFrame:
+    return funnel.route_prefix_counts(_passes(spark, base_dir, **dates), route)
 
 
-def route_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
-    return funnel.route_conversion(route_prefix_counts(spark, base_dir))
+def route_conversion(spark: SparkSession, base_dir: str, route: Sequence[str] = ROUTE, **dates) -> DataFrame:
+    return funnel.route_conversion(route_prefix_counts(spark, base_dir, route, **dates))
 
 
-def pass_time_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tracks.with_time_keys(_passes(spark, base_dir))
+def pass_time_keys(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return tracks.with_time_keys(_passes(spark, base_dir, **dates))
 
 
 # ------------------------------------------------------------------ sampling
 
-def hourly_distinct_cars(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sampling.hourly_distinct_cars(_passes(spark, base_dir))
+def hourly_distinct_cars(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return sampling.hourly_distinct_cars(_passes(spark, base_dir, **dates))
 
 
-def sample_quotas(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sampling.sample_quotas(hourly_distinct_cars(spark, base_dir), SAMPLE_SIZE)
+def sample_quotas(spark: SparkSession, base_dir: str, size: int = SAMPLE_SIZE, **dates) -> DataFrame:
+    return sampling.sample_quotas(hourly_distinct_cars(spark, base_dir, **dates), size)
 
 
-def sample_cars(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sampling.sample_cars(_passes(spark, base_dir), SAMPLE_SIZE, SAMPLE_SEED)
+def sample_cars(spark: SparkSession, base_dir: str, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED, **dates) -> DataFrame:
+    return sampling.sample_cars(_passes(spark, base_dir, **dates), size, seed)
 
 
 # ------------------------------------------------------------------ co-travel and the slot index
 
-def monitor_time_index(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cotravel.monitor_time_index(_passes(spark, base_dir), "last")
+def monitor_time_index(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return cotravel.monitor_time_index(_passes(spark, base_dir, **dates), "last")
 
 
-def co_travel_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cotravel.co_travel_pairs(_passes(spark, base_dir), 300, 1)
+def co_travel_pairs(spark: SparkSession, base_dir: str, seconds: int = 300, min_monitors: int = 1, **dates) -> DataFrame:
+    return cotravel.co_travel_pairs(_passes(spark, base_dir, **dates), seconds, min_monitors)
 
 
-def convoy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cotravel.convoy_groups(_passes(spark, base_dir), 300, 2)
+def convoy_groups(spark: SparkSession, base_dir: str, seconds: int = 300, min_monitors: int = 2, **dates) -> DataFrame:
+    return cotravel.convoy_groups(_passes(spark, base_dir, **dates), seconds, min_monitors)
 
 
 def unpack_slot_index(spark: SparkSession, base_dir: str) -> DataFrame:

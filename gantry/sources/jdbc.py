@@ -18,11 +18,15 @@ def write_jdbc(
     batchsize: int = 1000,
     num_partitions: int = 8,
     column_types: str | None = None,
+    replace: bool = False,
 ) -> None:
-    """Append rows to a database table in batches, with at most ``num_partitions`` connections."""
+    """Write rows to a database table in batches, with at most ``num_partitions`` connections.
+
+    Rows are appended; with ``replace`` the table is emptied first and keeps its definition.
+    """
     props = dict(properties or {})
     props.setdefault("batchsize", str(batchsize))
     props.setdefault("numPartitions", str(num_partitions))
     if column_types:
         props.setdefault("createTableColumnTypes", column_types)
-    df.write.jdbc(url, table, mode="append", properties=props)
+    df.write.option("truncate", replace).jdbc(url, table, mode="overwrite" if replace else "append", properties=props)

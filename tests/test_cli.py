@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from gantry.plans.cli import build_parser, main
+import pytest
+
+from gantry.plans.cli import build_parser, main, query_parameters
 
 
 def test_parser_knows_every_job():
@@ -39,3 +41,28 @@ def test_live_commands_drain_and_stop(spark, sf0001, scratch):
     main(["realtime", "--feed", f"{scratch}/feed", "--watchlist", f"{sf0001}/watchlist.parquet", "--out", f"{scratch}/live",
           "--checkpoint", f"{scratch}/live_ckpt", "--trigger", "available-now"])
     assert spark.read.parquet(f"{scratch}/live/sliding_speed").count() > 0
+
+
+def test_query_takes_parameters_and_dates(spark, sf0001, scratch):
+    main(["query", "top_monitors", "--tables", sf0001, "--out", f"{scratch}/top", "--set", "n=3", "--start", "2026-03-05", "--end", "2026-03-05"])
+    passes, roster = (spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("passes", "roster"))
+    counts = passes.where("date = DATE'2026-03-05'").join(roster, "monitor_id", "left_semi").groupBy("monitor_id").count().collect()
+    busiest = sorted((-count, monitor) for monitor, count in counts)[:3]
+    assert sorted((-r["car_count"], r["monitor_id"]) for r in spark.read.parquet(f"{scratch}/top").collect()) == busiest
+
+
+def test_parameters_take_the_type_of_their_defaults():
+    assert query_parameters("route_prefix_counts", ["route=1,2"]) == {"route": ["1", "2"]}
+    assert query_parameters("fastest_passes", ["k=4"]) == {"k": 4}
+    for wrong in ("nothing=1", "spark=1", "dates=1"):
+        with pytest.raises(ValueError):
+            query_parameters("top_monitors", [wrong])
+
+
+def test_results_go_to_and_tasks_come_from_a_database(spark, sf0001, scratch):
+    url = f"jdbc:derby:{scratch}/db;create=true"
+    for _ in range(2):
+        main(["deliver", "--result", f"{sf0001}/tasks.parquet", "--url", url, "--table", "tasks"])
+    assert spark.read.jdbc(url, "tasks").count() == spark.read.parquet(f"{sf0001}/tasks.parquet").count()
+    main(["area-top-roads", "--tables", sf0001, "--tasks-url", url, "--task-id", "7", "--out", scratch])
+    assert spark.read.parquet(f"{scratch}/area_top_roads").count() > 0
