@@ -14,15 +14,12 @@ from gantry.session import new_run_dir
 #: Fewest words of a repeated passage.
 MIN_WORDS = 50
 SEED_WORDS = 4
-#: Neighbours of other documents, on either side in the sorted order, with which a suffix is compared.
-NEIGHBOURS = 4
+#: Most suffixes with one head that are compared pair by pair; where there are more, their passages are matched by hash.
+PAIRED = 6
 SUFFIXES_AT_ONCE = 20_000
-SUFFIXES = "head long, following binary, doc_id long, at int, before binary, n_words int"
-SPANS = "doc_id long, start int, end int, other_id long"
-SPAN_NAMES = ["doc_id", "start", "end", "other_id"]
-SUFFIX_NAMES = ["head", "following", "edge_id", "at", "before", "n_words"]
-BOTH = f"{SPANS}, {SUFFIXES.replace('doc_id', 'edge_id')}"
-ORDER = ["head", "following", "doc_id", "at"]
+SUFFIXES = "head long, following binary, doc_id long, at int, before binary, n_words int, first int, last int"
+SPANS = "doc_id long, start int, end int, other_id long, passage long"
+ORDER = ["head", "doc_id", "at"]
 NO_ID = -(1 << 63)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -53,14 +50,18 @@ def _shape(min_words: int) -> tuple[int, int]:
     return head, min_words - head + 1
 
 
-def kept_positions(words: np.ndarray, head: int, window: int, grams: _Grams) -> np.ndarray:
-    """Positions whose seed has the least hash of some window: the same ones in every copy of a passage."""
+def kept_positions(words: np.ndarray, head: int, window: int, grams: _Grams) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions whose seed has the least hash of some window: the same ones in every copy of a passage.
+
+    With each come the first and the last window that it stands for; every window has one position.
+    """
     last = len(words) - head + 1
     if last < window:
-        return np.empty(0, np.int64)
+        return (np.empty(0, np.int64),) * 3
     seeds = grams.of(words, min(SEED_WORDS, head))[:last]
     views = np.lib.stride_tricks.sliding_window_view(seeds, window)
-    return np.unique(views.argmin(axis=1) + np.arange(len(views)))
+    at, first, n = np.unique(views.argmin(axis=1) + np.arange(len(views)), return_index=True, return_counts=True)
+    return at, first, first + n - 1
 
 
 def _suffixes(min_words: int):
@@ -75,13 +76,13 @@ def _suffixes(min_words: int):
             for doc_id, text, space in zip(batch["doc_id"], batch["text"], batch["space"], strict=True):
                 found = plain_words(text)
                 words = np.fromiter(map(memory.__getitem__, found), np.uint64, len(found))
-                at = kept_positions(words, head, window, grams)
+                at, first, last = kept_positions(words, head, window, grams)
                 if len(at):
                     heads = grams.of(words, head)[at] ^ _mix(np.array([space], np.int64).view(np.uint64))
                     short = np.concatenate([np.zeros(around, np.uint16), words.astype(np.uint16), np.zeros(around, np.uint16)])
                     after = short[at[:, None] + around + head + offsets]
                     before = short[at[:, None] + around - 1 - offsets]
-                    parts.append((heads, after, np.full(len(at), doc_id), at, before, np.full(len(at), len(words))))
+                    parts.append((heads, after, np.full(len(at), doc_id), at, before, np.full(len(at), len(words)), first, last))
                 if sum(len(p[0]) for p in parts) >= SUFFIXES_AT_ONCE:
                     yield _frame(parts, around)
                     parts = []
@@ -92,14 +93,15 @@ def _suffixes(min_words: int):
 
 
 def _frame(parts: list[tuple], around: int) -> pd.DataFrame:
-    heads, after, doc_id, at, before, n_words = (np.concatenate(x) for x in zip(*parts, strict=True))
+    heads, after, doc_id, at, before, n_words, first, last = (np.concatenate(x) for x in zip(*parts, strict=True))
 
     def packed(x):
         data, size = np.ascontiguousarray(x).tobytes(), 2 * around
         return [data[i : i + size] for i in range(0, len(data), size)]
 
     return pd.DataFrame({"head": heads.view(np.int64), "following": packed(after), "doc_id": doc_id, "at": at.astype(np.int32),
-                         "before": packed(before), "n_words": n_words.astype(np.int32)})
+                         "before": packed(before), "n_words": n_words.astype(np.int32),
+                         "first": first.astype(np.int32), "last": last.astype(np.int32)})
 
 
 def _shared_length(x: np.ndarray, y: np.ndarray, most: np.ndarray) -> np.ndarray:
@@ -108,52 +110,55 @@ def _shared_length(x: np.ndarray, y: np.ndarray, most: np.ndarray) -> np.ndarray
     return np.minimum(np.where(differ.any(axis=1), differ.argmax(axis=1), x.shape[1]), most)
 
 
+def _passages(rows: pd.DataFrame, after: np.ndarray, before: np.ndarray) -> pd.DataFrame:
+    """Every shortest passage that the suffixes stand for, with a hash of its words."""
+    around = after.shape[1]
+    factors = _mix(np.arange(1, 2 * around + 2).astype(np.uint64)) | np.uint64(1)
+
+    def sums(words, by):
+        return np.concatenate([np.zeros((len(words), 1), np.uint64), np.cumsum(words * by, axis=1, dtype=np.uint64)], axis=1)
+
+    heads, docs, at, first, last = (rows[c].to_numpy() for c in ("head", "doc_id", "at", "first", "last"))
+    counts = last - first + 1
+    i = np.repeat(np.arange(len(rows)), counts)
+    start = first[i] + np.arange(len(i)) - np.repeat(np.cumsum(counts) - counts, counts)
+    left = at[i] - start
+    words = sums(before, factors[:around])[i, left] + sums(after, factors[around:-1])[i, around - left]
+    names = _mix(heads.view(np.uint64)[i] + words + left.astype(np.uint64) * factors[-1])
+    return pd.DataFrame({"doc_id": docs[i], "start": start, "passage": names.view(np.int64)})
+
+
 def _compare(rows: pd.DataFrame, min_words: int) -> pd.DataFrame:
-    """Extend each suffix's match with the nearest one of another document on either side of it."""
+    """Matches among the few suffixes with a head, extended to both sides; for frequent heads, the passages to match."""
     head, window = _shape(min_words)
     around, n = window - 1, len(rows)
     after = np.frombuffer(b"".join(rows["following"]), np.uint16).reshape(n, around)
     before = np.frombuffer(b"".join(rows["before"]), np.uint16).reshape(n, around)
     heads, docs, at, size = (rows[c].to_numpy() for c in ("head", "doc_id", "at", "n_words"))
-    new = np.concatenate([[True], (docs[1:] != docs[:-1]) | (heads[1:] != heads[:-1])])
-    starts = np.flatnonzero(new)
-    run = np.cumsum(new) - 1
-    ends = np.append(starts[1:], n)
-    found = []
-    last = len(starts) - 1
-    for step in (s for k in range(1, NEIGHBOURS + 1) for s in (-k, k)):
-        i = np.flatnonzero((run + step >= 0) & (run + step <= last))
-        near = np.clip(run + step, 0, last)
-        near = ends[near] - 1 if step < 0 else starts[near]
-        j = near[i]
-        fit = (heads[i] == heads[j]) & (docs[i] != docs[j])
-        i, j = i[fit], j[fit]
+    starts = np.flatnonzero(np.concatenate([[True], heads[1:] != heads[:-1]]))
+    sizes = np.diff(np.append(starts, n))
+    frequent = sizes > PAIRED
+    # More suffixes with the first and the last head may stand in other batches or tasks.
+    frequent[[0, -1]] = True
+    frequent = np.repeat(frequent, sizes)
+    found = [_passages(rows[frequent], after[frequent], before[frequent])]
+    for step in range(1, min(PAIRED, n)):
+        i = np.flatnonzero((heads[step:] == heads[:-step]) & (docs[step:] != docs[:-step]) & ~frequent[step:])
+        j = i + step
         right = _shared_length(after[i], after[j], np.minimum(size[i] - at[i], size[j] - at[j]) - head)
         left = _shared_length(before[i], before[j], np.minimum(at[i], at[j]))
         long = left + head + right >= min_words
-        found.append(pd.DataFrame({"doc_id": docs[i], "start": at[i] - left, "end": at[i] + head + right, "other_id": docs[j]})[long])
-    return pd.concat(found)
-
+        for a, b in ((i, j), (j, i)):
+            found.append(pd.DataFrame({"doc_id": docs[a], "start": at[a] - left, "end": at[a] + head + right, "other_id": docs[b]})[long])
+    return pd.concat(found).reindex(columns=["doc_id", "start", "end", "other_id", "passage"]).astype(
+        {"end": "Int32", "other_id": "Int64", "passage": "Int64"})
 
-def _neighbours(min_words: int):
-    """Compare a sorted partition; its first and last suffix are passed on as well, with their order kept."""
 
+def _matches(min_words: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tail = None
-        edges = []
         for batch in batches:
-            if not len(batch):
-                continue
-            if tail is None:
-                edges.append(batch.head(1))
-            rows = batch if tail is None else pd.concat([tail, batch], ignore_index=True)
-            yield _compare(rows, min_words).reindex(columns=[*SPAN_NAMES, *SUFFIX_NAMES])
-            # The last suffixes of the last documents meet the next batch.
-            ids = rows["doc_id"].to_numpy()
-            tail = rows.iloc[[*np.flatnonzero(ids[1:] != ids[:-1])[-NEIGHBOURS:], len(rows) - 1]]
-        if tail is not None:
-            edges.append(tail.tail(1))
-            yield pd.concat(edges).rename(columns={"doc_id": "edge_id"}).reindex(columns=[*SPAN_NAMES, *SUFFIX_NAMES])
+            if len(batch):
+                yield _compare(batch, min_words)
 
     return run
 
@@ -168,11 +173,13 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, space: Column
     documents of equal value are compared.
 
     Suffixes are kept where a short seed has the least hash of its
-    surroundings, which depends on the words alone. They are sorted over the
-    cluster by what follows, ties by document, so that a passage of any
-    frequency spreads over many tasks. Each is compared with its nearest
-    neighbours, and the match is extended to both sides; suffixes at the borders of tasks
-    are compared once more among themselves.
+    surroundings, which depends on the words alone: every passage holds the
+    head of a kept one. They are sorted over the cluster by their heads, ties by
+    document, so that a passage of any frequency spreads over many tasks. The few
+    suffixes that share a rare head are compared with each other and extended to
+    both sides. Around frequent heads, and those at the borders of a
+    sorted batch, every passage of ``min_words`` words is looked up by its hash,
+    so that nothing depends on how many documents share a part of it.
 
     Null texts have no words; rows with the same doc_id, or with none, count as
     one document.
@@ -182,12 +189,15 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, space: Column
     streams = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text", space.cast("long").alias("space"))
     suffixes = streams.mapInPandas(_suffixes(min_words), SUFFIXES)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    suffixes.repartitionByRange(parts, *ORDER).sortWithinPartitions(*ORDER).mapInPandas(_neighbours(min_words), BOTH).write.parquet(run_dir)
+    suffixes.repartitionByRange(parts, *ORDER).sortWithinPartitions(*ORDER).mapInPandas(_matches(min_words), SPANS).write.parquet(run_dir)
     found = spark.read.parquet(run_dir)
-    # Two rows per task at most.
-    edges = found.filter("edge_id is not null").select("head", "following", F.col("edge_id").alias("doc_id"), "at", "before", "n_words")
-    again = edges.repartition(1).sortWithinPartitions(*ORDER).mapInPandas(_neighbours(min_words), BOTH)
-    spans = found.unionByName(again).filter("doc_id is not null").select(*SPAN_NAMES)
+    passages = found.filter("passage is not null").select("passage", "doc_id", "start")
+    # Read back from files, so that Spark can split the join where one passage is very frequent.
+    shared_dir = new_run_dir(spark, "shared-passages")
+    passages.groupBy("passage").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high").write.parquet(shared_dir)
+    matched = passages.join(spark.read.parquet(shared_dir).hint("merge"), "passage").select(
+        "doc_id", "start", (F.col("start") + min_words).alias("end"), F.when(F.col("doc_id") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("other_id"))
+    spans = found.filter("passage is null").drop("passage").unionByName(matched)
 
     by_doc = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(by_doc.rowsBetween(Window.unboundedPreceding, -1))
