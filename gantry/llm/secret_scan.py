@@ -25,7 +25,19 @@ URL_PART = re.compile(r"%([0-9A-Fa-f]{2})")
 ESCAPED_RUN = re.compile(r"[^\s\\]*(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\s\\]*)+")
 ESCAPED_PART = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: A line break within encoded data, as such or written as an escape, with the indent or quote marks of the next line.
+LINE_BREAK = re.compile(r"[ \t]*+(?:\r?\n|(?:\\r)?\\n)[ \t>]*+")
+WRAPPED_RUN = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:{LINE_BREAK.pattern}[A-Za-z0-9+/_-]++)++={{0,2}}")
+#: Fewest base64 digits of a run, and of a full line of a wrapped one.
+LEAST_DIGITS = 16
 URL_SAFE = str.maketrans("-_", "+/")
+ESCAPED_LINE = re.compile(r".*\\(?:x|u00)[0-9A-Fa-f]{2}.*")
+#: One byte as it is written between URL or backslash escapes.
+URL_BYTE = re.compile(r"%([0-9A-Fa-f]{2})()|.", re.S)
+ESCAPED_BYTE = re.compile(r"""\\(?:x|u00)([0-9A-Fa-f]{2})|\\([abfnrtv0\\'"])|.""", re.S)
+NAMED_BYTES = dict(zip("abfnrtv0", "\a\b\f\n\r\t\v\0", strict=True))
+PACKED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00")
+OPENERS = {0x1F: lambda: zlib.decompressobj(31), 0x78: zlib.decompressobj, 0x42: bz2.BZ2Decompressor, 0xFD: lzma.LZMADecompressor}
 UNPACK = ((b"\x1f\x8b", lambda d: zlib.decompress(d, 31)), (b"x", zlib.decompress), (b"BZh", bz2.decompress), (b"\xfd7zXZ", lzma.decompress))
 
 Span = tuple[int, int, str]
@@ -97,29 +109,94 @@ def _unpack(data: bytes) -> tuple[bytes, bool]:
     return data, packed
 
 
+def _characters(data: bytes) -> str:
+    try:
+        return data.decode("utf-8")
+    except UnicodeDecodeError:
+        return data.decode("latin-1")
+
+
+def _unpack_escaped(text: str) -> Iterator[Layer]:
+    """Compressed data whose bytes are written as URL or backslash escapes, also in the midst of other characters."""
+
+    def byte(m: re.Match) -> str:
+        return chr(int(m[1], 16)) if m[1] else NAMED_BYTES.get(m[2], m[2]) if m[2] else m[0]
+
+    for runs, part in ((URL_RUN, URL_BYTE), (ESCAPED_LINE, ESCAPED_BYTE)):
+        for run in runs.finditer(text) if "%\\"[part is ESCAPED_BYTE] in text else ():
+            # Forms write a space as a plus sign.
+            for written in {run[0], run[0].replace("+", " ")} if part is URL_BYTE else {run[0]}:
+                data = part.sub(byte, written).encode("latin-1", "replace")
+                for found in PACKED.finditer(data):
+                    opener = OPENERS[found[0][0]]()
+                    try:
+                        inner = opener.decompress(memoryview(data)[found.start() :])
+                    except (zlib.error, OSError, lzma.LZMAError, EOFError, ValueError):
+                        continue
+                    if opener.eof:
+                        places = [m.span() for m in part.finditer(written)]
+                        end = len(data) - len(opener.unused_data)
+                        yield _characters(_unpack(inner)[0]), None, None, run.start() + places[found.start()][0], run.start() + places[end - 1][1]
+
+
+def _wrapped_runs(text: str) -> Iterator[list[list[tuple[int, int]]]]:
+    """Base64 over several lines: per run, the lines that may belong to it, longest choice first.
+
+    All lines but the first and the last have the same length; the first may
+    follow other text, and a shorter one before or after may be no part of it.
+    """
+    for run in WRAPPED_RUN.finditer(text):
+        breaks = [m.span() for m in LINE_BREAK.finditer(text, run.start(), run.end())]
+        lines = list(zip([run.start(), *(b for _, b in breaks)], [*(a for a, _ in breaks), run.end()], strict=True))
+        sizes = [len(text[a:b].rstrip("=")) for a, b in lines]
+        i = 0
+        while i < len(lines):
+            j = i + 1
+            while j < len(lines) and sizes[j] == sizes[i]:
+                j += 1
+            if sizes[i] >= LEAST_DIGITS:
+                firsts = [i - 1, i] if i and sizes[i - 1] < sizes[i] else [i]
+                ends = [j + 1, j] if j < len(lines) and sizes[j] < sizes[i] else [j]
+                yield [lines[a:b] for b in ends for a in firsts if b - a > 1]
+            i = j
+
+
+def _decode_digits(text: str, lines: list[tuple[int, int]]) -> Layer | None:
+    """Decode the base64 digits of the given parts of a text; None if they hold no text."""
+    body = "".join(text[a:b] for a, b in lines).rstrip("=").translate(URL_SAFE)
+    body = body[: len(body) - (len(body) % 4 == 1)]
+    try:
+        data, packed = _unpack(base64.b64decode(body + "=" * (-len(body) % 4)))
+        if packed:
+            return _characters(data), None, None, lines[0][0], lines[-1][1]
+        inner = data.decode("utf-8")
+    except (binascii.Error, UnicodeDecodeError):
+        return None
+    if not data or not all(c.isprintable() or c in "\t\r\n" for c in inner):
+        return None
+    # Byte i comes from the base64 digits that hold bits 8i to 8i+7.
+    places = [at for a, b in lines for at in range(a, b)]
+    return _from_bytes(data, [places[i * 8 // 6] for i in range(len(data))], [places[(i * 8 + 7) // 6] + 1 for i in range(len(data))])
+
+
 def _decode_base64(text: str) -> Iterator[Layer]:
+    joined: set[int] = set()
+    for choices in _wrapped_runs(text):
+        for lines in choices:
+            if made := _decode_digits(text, lines):
+                joined.update(b for _, b in lines)
+                yield made
+                break
     for run in BASE64_RUN.finditer(text):
-        body = run[0].rstrip("=").translate(URL_SAFE)
-        body = body[: len(body) - (len(body) % 4 == 1)]
-        try:
-            data, packed = _unpack(base64.b64decode(body + "=" * (-len(body) % 4)))
-            inner = data.decode("utf-8")
-        except (binascii.Error, UnicodeDecodeError):
-            continue
-        if packed:
-            yield inner, None, None, run.start(), run.end()
-        elif all(c.isprintable() or c in "\t\r\n" for c in inner):
-            # Byte i comes from the base64 digits that hold bits 8i to 8i+7.
-            starts = [run.start() + i * 8 // 6 for i in range(len(data))]
-            ends = [run.start() + (i * 8 + 7) // 6 + 1 for i in range(len(data))]
-            yield _from_bytes(data, starts, ends)
+        if run.end() not in joined and (made := _decode_digits(text, [run.span()])):
+            yield made
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """Plain secrets of a text, and those inside encoded parts of it, as spans of the text.
 
-    Encoded parts (URL escapes, Unicode escapes, base64 and the compressed
-    data in it) are decoded into layers, each of which is searched for secrets
+    Encoded parts (URL escapes, Unicode escapes, base64, also over several
+    lines, and compressed data in any of them) are decoded into layers, each of which is searched for secrets
     and for further encoded parts until no new layer appears. A layer that
     was seen before is not opened again, so cycles end.
     """
@@ -143,7 +220,7 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
                 start, end = source(a, b)
                 if starts is None or end - start != b - a:  # else it stands in the layer above as it is
                     inner.add((start, end, kind))
-        decoders = [_decode_base64] + [_unescape_url] * ("%" in layer) + [_unescape_unicode] * ("\\" in layer)
+        decoders = [_decode_base64] + [_unescape_url] * ("%" in layer) + [_unescape_unicode] * ("\\" in layer) + [_unpack_escaped] * ("%" in layer or "\\" in layer)
         for decode in decoders:
             for made, a, b, start, end in decode(layer):
                 if not made:
