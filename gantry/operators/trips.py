@@ -1,21 +1,25 @@
 """Trips: a plate's passes without a long pause between them, and what they tell about travel.
 
 A pass more than half an hour after the plate's previous one starts a new
-trip. Spark's session windows build the trips, so a plate's history is never
-held as a whole; only one trip at a time is.
+trip. A plate that never pauses has one trip of any length, so no trip is held
+as a whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gantry.functions.timekeys import epoch_micros
 from gantry.operators.filters import passes_in_range
+from gantry.operators.tracks import track_neighbours
 from gantry.session import broadcast_if_small
 
 #: The longest pause within a trip.
-TRIP_PAUSE = "30 minutes"
+TRIP_PAUSE_MINUTES = 30
+TRIP_PAUSE = f"{TRIP_PAUSE_MINUTES} minutes"
+#: How many successive steps of a plate are sorted together.
+STEPS_AT_ONCE = 1000
 
 
 def _by_trip(passes: DataFrame, start, end):
@@ -75,20 +79,34 @@ def driven_routes(passes: DataFrame, min_cars: int = 10, shortest: int = 3, long
 
     Repeated reads at one monitor are one step. ``route`` has the form of a
     funnel task's route; ``runs`` counts every time it was driven.
+
+    Steps are numbered along each plate's track and dealt out in blocks, each
+    with the first steps of the next one, so that a plate seen very often
+    spreads over many tasks.
     """
-    monitors = (
-        _by_trip(passes, start, end)
-        .agg(F.array_sort(F.collect_list(F.struct("action_time", "monitor_id")))["monitor_id"].alias("_read"))
-        .select("car", F.filter("_read", lambda m, i: (i == 0) | (m != F.get("_read", i - 1))).alias("_path"))
-        .where(F.size("_path") >= shortest)
-    )
-    lengths = F.sequence(F.lit(shortest), F.least(F.lit(longest), F.size("_path")))
-    starts = F.sequence(F.lit(1), F.size("_path") - F.col("steps") + 1)
-    runs = monitors.select("car", "_path", F.explode(lengths).alias("steps")).select(
-        "car",
-        "steps",
-        F.explode(F.transform(starts, lambda i: F.array_join(F.slice("_path", i, F.col("steps")), ","))).alias("route"),
+    columns = ("car", "action_time", "monitor_id", "camera_id")
+    scoped = passes_in_range(passes, start, end).where(F.col("car").isNotNull() & F.col("action_time").isNotNull())
+    pause = epoch_micros("action_time") - epoch_micros("prev_time")
+    begins = F.col("prev_time").isNull() | (pause > TRIP_PAUSE_MINUTES * 60_000_000)
+    read = track_neighbours(scoped.select(*columns), behind=True).withColumn("_begins", begins)
+    moves = read.where(F.col("_begins") | (F.col("monitor_id") != F.col("prev_monitor_id"))).select(*columns, "_begins")
+
+    size = max(STEPS_AT_ONCE, longest)
+    place = F.col("position") - 1
+    own_block = F.floor(place / size)
+    blocks = F.when((place >= size) & (place % size < longest - 1), F.array(own_block - 1, own_block)).otherwise(F.array(own_block))
+    ahead = Window.partitionBy("car", "_block").orderBy("position").rowsBetween(0, longest - 1)
+    next_trip = F.array_position(F.slice("_ahead._begins", 2, longest), True).cast("int")
+    paths = (
+        track_neighbours(moves, positions=True)
+        .withColumn("_block", F.explode(blocks))
+        .withColumn("_ahead", F.collect_list(F.struct("monitor_id", "_begins")).over(ahead))
+        .where(F.col("_block") == own_block)
+        .select("car", F.col("_ahead.monitor_id").alias("_path"), F.when(next_trip > 0, next_trip).otherwise(F.size("_ahead")).alias("_length"))
+        .where(F.col("_length") >= shortest)
     )
+    runs = paths.select("car", "_path", F.explode(F.sequence(F.lit(shortest), F.col("_length"))).alias("steps")).select(
+        "car", "steps", F.array_join(F.slice("_path", F.lit(1), F.col("steps")), ",").alias("route"))
     return (
         runs.groupBy("route", "steps", "car")
         .agg(F.count(F.lit(1)).alias("_runs"))

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter
 
+from gantry.operators import trips as trip_module
 from gantry.operators.monitors import camera_outages
 from gantry.operators.speed import repeat_speeders
 from gantry.operators.trips import driven_routes, trip_matrix, trips
@@ -43,6 +46,25 @@ def test_driven_routes_keep_direction_and_skip_repeated_reads(spark):
     assert got == {("1,2,3", 3, 2, 2), ("2,3,1", 3, 2, 2), ("1,2,3,1", 4, 2, 2)}
 
 
+def test_driven_routes_of_a_plate_that_never_pauses(spark, monkeypatch):
+    monkeypatch.setattr(trip_module, "STEPS_AT_ONCE", 7, raising=False)
+    draw = random.Random(1)
+    seen = [draw.choice("1234") for _ in range(400)]
+    seconds, at = [], 0
+    for i in range(len(seen)):
+        at += 1801 if i == 150 else 600
+        seconds.append(at)
+    expected: Counter = Counter()
+    for a, b in ((0, 150), (150, 400)):
+        path = [m for i, m in enumerate(seen[a:b]) if i == 0 or m != seen[a + i - 1]]
+        expected.update(",".join(path[i : i + n]) for n in range(3, 7) for i in range(len(path) - n + 1))
+    found = driven_routes(passes(spark, [("A", t, m, "01", 50) for t, m in zip(seconds, seen, strict=True)]), min_cars=1)
+    assert {r.route: r.runs for r in found.collect()} == expected
+    # A trip has no bound, so none may be gathered into one row.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "collect_list" in line]
+
+
 def test_outages_skip_days_without_passes(spark):
     day = 86_400
     seen = passes(spark, [("A", n * day, "1", "01", 50) for n in (0, 2, 5)] + [("A", n * day, "2", "01", 50) for n in (2, 3)])
