@@ -1,11 +1,13 @@
 """Exact duplicates of texts, found through a distributed cuckoo-filter index of live digests."""
 
+from array import array
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gantry.llm.arrow import arrow_schema
 from gantry.llm.cuckoo import DigestIndex
 from gantry.llm.text import lower_ascii
 
@@ -13,34 +15,38 @@ from gantry.llm.text import lower_ascii
 COPY_PARTS = 64
 INDEX_SCHEMA = "digest binary, keep_id long, group_size long"
 ROWS_OUT = 50_000
+#: Most texts that one task indexes, about 250 MB; more texts make more tasks.
+INDEX_TEXTS = 1_000_000
 
 
-def _merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    index, keep, size = DigestIndex(), [], []
-    for batch in batches:
-        columns = (batch[c].tolist() for c in ("digest", "keep_id", "group_size", "step"))
-        for digest, doc_id, count, step in zip(*columns, strict=True):
-            if step == 1:
-                index.delete(digest)
-                continue
-            doc_id = None if pd.isna(doc_id) else int(doc_id)
-            ref = index.find(digest)
-            if ref < 0:
-                index.insert(digest)
-                keep.append(doc_id)
-                size.append(count)
-            else:
-                size[ref] += count
-                if doc_id is not None and (keep[ref] is None or doc_id > keep[ref]):
-                    keep[ref] = doc_id
-    refs = [ref for ref, digest in enumerate(index.digests) if digest is not None]
-    for at in range(0, len(refs), ROWS_OUT):
-        part = refs[at : at + ROWS_OUT]
-        yield pd.DataFrame({
-            "digest": [index.digests[r] for r in part],
-            "keep_id": pd.array([keep[r] for r in part], dtype="Int64"),
-            "group_size": [size[r] for r in part],
-        })
+def _merge():
+    schema = arrow_schema(INDEX_SCHEMA)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, keep, size = DigestIndex(), [], array("q")
+        for batch in batches:
+            columns = (batch.column(c).to_pylist() for c in ("digest", "keep_id", "group_size", "step"))
+            for digest, doc_id, count, step in zip(*columns, strict=True):
+                if step == 1:
+                    index.delete(digest)
+                    continue
+                ref = index.find(digest)
+                if ref < 0:
+                    index.insert(digest)
+                    keep.append(doc_id)
+                    size.append(count)
+                else:
+                    size[ref] += count
+                    if doc_id is not None and (keep[ref] is None or doc_id > keep[ref]):
+                        keep[ref] = doc_id
+        refs = [ref for ref, digest in enumerate(index.digests) if digest is not None]
+        for at in range(0, len(refs), ROWS_OUT):
+            part = refs[at : at + ROWS_OUT]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(([source[r] for r in part] for source in (index.digests, keep, size)), schema.types, strict=True)],
+                schema=schema)
+
+    return run
 
 
 def text_digests(docs: DataFrame) -> DataFrame:
@@ -70,10 +76,12 @@ def update_index(added: DataFrame, stored: DataFrame | None = None, removed: Dat
             "digest", F.lit(None).cast("long").alias("keep_id"), F.lit(0).cast("long").alias("group_size"), F.lit(1).alias("step")))
     if stored is not None:
         changes = changes.unionByName(stored.select("digest", "keep_id", "group_size", F.lit(0).alias("step")))
-    dealt = changes.repartition("digest")
+    parts = (added.count() + (stored.count() if stored is not None else 0)) // INDEX_TEXTS + 1
+    few = parts <= int(added.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = changes.repartition("digest") if few else changes.repartition(parts, "digest")
     if stored is not None or removed is not None:
         dealt = dealt.sortWithinPartitions("step")
-    return dealt.mapInPandas(_merge, INDEX_SCHEMA)
+    return dealt.mapInArrow(_merge(), INDEX_SCHEMA)
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ import hashlib
 import lzma
 import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,9 +21,10 @@ ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-URL_RUN = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
-URL_PART = re.compile(r"%([0-9A-Fa-f]{2})")
-ESCAPED_RUN = re.compile(r"[^\s\\]*(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\s\\]*)+")
+#: Unbroken runs of text, whether they hold escapes or not: nothing is read twice, however long a run is.
+URL_RUN = re.compile(r"(?:[^\s%]++|%[0-9A-Fa-f]{2})++")
+URL_PART = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
+ESCAPED_RUN = re.compile(r"(?:[^\s\\]++|\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}))++")
 ESCAPED_PART = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: A line break within encoded data, as such or written as an escape, with the indent or quote marks of the next line.
@@ -31,10 +33,10 @@ WRAPPED_RUN = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:{LINE_BREAK.
 #: Fewest base64 digits of a run, and of a full line of a wrapped one.
 LEAST_DIGITS = 16
 URL_SAFE = str.maketrans("-_", "+/")
-ESCAPED_LINE = re.compile(r".*\\(?:x|u00)[0-9A-Fa-f]{2}.*")
+LINE = re.compile(r"[^\n]++")
 #: One byte as it is written between URL or backslash escapes.
-URL_BYTE = re.compile(r"%([0-9A-Fa-f]{2})()|.", re.S)
-ESCAPED_BYTE = re.compile(r"""\\(?:x|u00)([0-9A-Fa-f]{2})|\\([abfnrtv0\\'"])|.""", re.S)
+URL_BYTE = re.compile(r"%([0-9A-Fa-f]{2})()")
+ESCAPED_BYTE = re.compile(r"""\\(?:x|u00)([0-9A-Fa-f]{2})|\\([abfnrtv0\\'"])""")
 NAMED_BYTES = dict(zip("abfnrtv0", "\a\b\f\n\r\t\v\0", strict=True))
 PACKED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00")
 OPENERS = {0x1F: lambda: zlib.decompressobj(31), 0x78: zlib.decompressobj, 0x42: bz2.BZ2Decompressor, 0xFD: lzma.LZMADecompressor}
@@ -42,7 +44,7 @@ UNPACK = ((b"\x1f\x8b", lambda d: zlib.decompress(d, 31)), (b"x", zlib.decompres
 
 Span = tuple[int, int, str]
 #: A decoded text with the source start and end of each character; None where all come from the whole source.
-Layer = tuple[str, list[int] | None, list[int] | None, int, int]
+Layer = tuple[str, Sequence[int] | None, Sequence[int] | None, int, int]
 
 
 def find_plain(text: str) -> list[Span]:
@@ -52,14 +54,12 @@ def find_plain(text: str) -> list[Span]:
     return found + [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
 
 
-def _from_bytes(data: bytes, starts: list[int], ends: list[int]) -> Layer | None:
+def _from_bytes(data: bytes, starts: Sequence[int], ends: Sequence[int]) -> Layer:
     """Decode bytes that each have a source range into characters that have one."""
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        text = data.decode("latin-1")
+    text = _characters(data)
+    if len(text) == len(data):
         return text, starts, ends, starts[0], ends[-1]
-    at, first, last = 0, [], []
+    at, first, last = 0, array("q"), array("q")
     for char in text:
         size = len(char.encode("utf-8"))
         first.append(starts[at])
@@ -68,30 +68,43 @@ def _from_bytes(data: bytes, starts: list[int], ends: list[int]) -> Layer | None
     return text, first, last, starts[0], ends[-1]
 
 
+def _runs(text: str, run: re.Pattern, escape: re.Pattern) -> Iterator[re.Match]:
+    """The runs of a text that hold an escape."""
+    found = escape.search(text)
+    for m in run.finditer(text) if found else ():
+        if found.start() < m.end():
+            yield m
+            if not (found := escape.search(text, m.end())):
+                return
+
+
+def _unescape(text: str, run: re.Match, escape: re.Pattern, decoded) -> Layer:
+    """Replace the escapes of a run; ``decoded`` turns one into characters with their source ranges."""
+    parts, starts, ends, at = [], array("q"), array("q"), run.start()
+    for m in escape.finditer(text, run.start(), run.end()):
+        made, first, last = decoded(m)
+        parts += text[at : m.start()], made
+        starts.extend(range(at, m.start()))
+        ends.extend(range(at + 1, m.start() + 1))
+        starts.extend(first)
+        ends.extend(last)
+        at = m.end()
+    starts.extend(range(at, run.end()))
+    ends.extend(range(at + 1, run.end() + 1))
+    return "".join([*parts, text[at : run.end()]]), starts, ends, run.start(), run.end()
+
+
 def _unescape_url(text: str) -> Iterator[Layer]:
-    for run in URL_RUN.finditer(text):
-        data, starts, ends, at = bytearray(), [], [], run.start()
-        while at < run.end():
-            part = URL_PART.match(text, at)
-            piece, to = (bytes([int(part[1], 16)]), part.end()) if part else (text[at].encode("utf-8", "replace"), at + 1)
-            data += piece
-            starts += [at] * len(piece)
-            ends += [to] * len(piece)
-            at = to
-        yield _from_bytes(bytes(data), starts, ends)
+    def decoded(m: re.Match) -> tuple[str, Sequence[int], Sequence[int]]:
+        return _from_bytes(bytes.fromhex(m[0].replace("%", "")), range(m.start(), m.end(), 3), range(m.start() + 3, m.end() + 3, 3))[:3]
+
+    for run in _runs(text, URL_RUN, URL_PART):
+        yield _unescape(text, run, URL_PART, decoded)
 
 
 def _unescape_unicode(text: str) -> Iterator[Layer]:
-    for run in ESCAPED_RUN.finditer(text):
-        chars, starts, ends, at = [], [], [], run.start()
-        while at < run.end():
-            part = ESCAPED_PART.match(text, at)
-            char, to = (chr(int(part[1] or part[2], 16)), part.end()) if part else (text[at], at + 1)
-            chars.append(char)
-            starts.append(at)
-            ends.append(to)
-            at = to
-        yield "".join(chars), starts, ends, run.start(), run.end()
+    for run in _runs(text, ESCAPED_RUN, ESCAPED_PART):
+        yield _unescape(text, run, ESCAPED_PART, lambda m: (chr(int(m[1] or m[2], 16)), [m.start()], [m.end()]))
 
 
 def _unpack(data: bytes) -> tuple[bytes, bool]:
@@ -120,10 +133,10 @@ def _unpack_escaped(text: str) -> Iterator[Layer]:
     """Compressed data whose bytes are written as URL or backslash escapes, also in the midst of other characters."""
 
     def byte(m: re.Match) -> str:
-        return chr(int(m[1], 16)) if m[1] else NAMED_BYTES.get(m[2], m[2]) if m[2] else m[0]
+        return chr(int(m[1], 16)) if m[1] else NAMED_BYTES.get(m[2], m[2])
 
-    for runs, part in ((URL_RUN, URL_BYTE), (ESCAPED_LINE, ESCAPED_BYTE)):
-        for run in runs.finditer(text) if "%\\"[part is ESCAPED_BYTE] in text else ():
+    for runs, escape, part in ((URL_RUN, URL_PART, URL_BYTE), (LINE, ESCAPED_PART, ESCAPED_BYTE)):
+        for run in _runs(text, runs, escape):
             # Forms write a space as a plus sign.
             for written in {run[0], run[0].replace("+", " ")} if part is URL_BYTE else {run[0]}:
                 data = part.sub(byte, written).encode("latin-1", "replace")
@@ -134,7 +147,7 @@ def _unpack_escaped(text: str) -> Iterator[Layer]:
                     except (zlib.error, OSError, lzma.LZMAError, EOFError, ValueError):
                         continue
                     if opener.eof:
-                        places = [m.span() for m in part.finditer(written)]
+                        places = [m.span() for m in re.finditer(f"{part.pattern}|.", written, re.S)]
                         end = len(data) - len(opener.unused_data)
                         yield _characters(_unpack(inner)[0]), None, None, run.start() + places[found.start()][0], run.start() + places[end - 1][1]
 
@@ -230,7 +243,7 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
                 elif top:
                     work.append((made, a, b, start, end))
                 else:
-                    work.append((made, [starts[i] for i in a], [ends[i - 1] for i in b], *source(start, end)))
+                    work.append((made, array("q", [starts[i] for i in a]), array("q", [ends[i - 1] for i in b]), *source(start, end)))
     return plain, sorted(inner - set(plain))
 
 
