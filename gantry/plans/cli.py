@@ -57,6 +57,26 @@ def build_parser() -> argparse.ArgumentParser:
         if name == "following-cars":
             j.add_argument("--index", help="stored five-minute index (default: <tables>/range_time_cars.parquet)")
             j.add_argument("--run-date", type=dt.date.fromisoformat, default=None)
+    for name, does in (
+        ("watchlist-intercept", "where listed plates can be within half an hour of their last sighting"),
+        ("flow-forecast", "forecast a week of hourly traffic per monitor"),
+        ("merge-feed", "merge feed messages into the pass history, each pass kept once"),
+    ):
+        j = sub.add_parser(name, help=does)
+        j.add_argument("--tables", help="folder of input Parquet tables (default: catalog tables)")
+        j.add_argument("--database", help="catalog database of the input tables")
+        j.add_argument("--out", required=name == "merge-feed", help="folder for result tables" + " (default: catalog tables)" * (name != "merge-feed"))
+        if name == "watchlist-intercept":
+            j.add_argument("--horizon", type=int, default=jobs.HORIZON_SECONDS, help="seconds since the last sighting")
+        if name == "flow-forecast":
+            j.add_argument("--first-day", type=dt.date.fromisoformat, required=True)
+    c = sub.add_parser("congestion", help="run the live job that compares road speeds with usual ones")
+    _add_feed(c)
+    c.add_argument("--tables", help="folder with the passes that usual speeds come from (default: the stored baseline)")
+    c.add_argument("--baseline", required=True, help="folder of the stored usual speeds")
+    c.add_argument("--out", required=True)
+    c.add_argument("--checkpoint", required=True)
+    c.add_argument("--trigger", default=live.DEFAULT_TRIGGER, help="micro-batch interval, or 'available-now' to drain and stop")
     r = sub.add_parser("realtime", help="run the live sliding-speed and watch-list job")
     _add_feed(r)
     r.add_argument("--watchlist", required=True)
@@ -128,7 +148,7 @@ def main(argv: list[str] | None = None) -> None:
     configure_for_scale(spark)
 
     def t(name: str):
-        if name == "tasks" and args.tasks_url:
+        if name == "tasks" and getattr(args, "tasks_url", None):
             return read_jdbc(spark, args.tasks_url, name)
         return read_table(spark, name, args.tables, args.database)
 
@@ -143,6 +163,16 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "following-cars":
         index = spark.read.parquet(args.index) if args.index else t("range_time_cars")
         jobs.run_following_cars_job(t("tasks"), t("passes"), index, args.task_id, args.out, args.run_date)
+    elif args.command == "watchlist-intercept":
+        jobs.run_watchlist_intercept_job(t("passes"), t("watchlist"), args.out, args.horizon)
+    elif args.command == "flow-forecast":
+        jobs.run_flow_forecast_job(t("passes"), args.first_day, args.out)
+    elif args.command == "merge-feed":
+        jobs.run_merge_feed_job(t("passes"), t("feed"), args.out)
+    elif args.command == "congestion":
+        if args.tables:
+            live.store_usual_speeds(read_table(spark, "passes", args.tables), args.baseline)
+        live.start_road_congestion(_feed(spark, args), args.baseline, args.out, args.checkpoint, _trigger(args.trigger)).await_all()
     elif args.command == "realtime":
         run = live.start_realtime(_feed(spark, args), args.watchlist, args.out, args.checkpoint,
                                   _trigger(args.trigger))

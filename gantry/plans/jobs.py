@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,11 @@ from pyspark.sql import functions as F
 from gantry.functions.packed import pack_timed_track, pack_track
 from gantry.operators.collisions import collisions_by_plate
 from gantry.operators.cotravel import merge_slot_index, monitor_time_index
+from gantry.operators.feed import feed_rejects, normalize_feed
 from gantry.operators.filters import passes_in_range
+from gantry.operators.forecast import fit_flow_model, forecast_errors, forecast_flow, hourly_counts, with_actual
 from gantry.operators.funnel import route_funnel
+from gantry.operators.merge import counted_passes, merge_report
 from gantry.operators.monitors import (
     health_from_profile,
     monitor_health,
@@ -30,15 +34,17 @@ from gantry.operators.monitors import (
     top_monitor_passes,
     top_monitors,
 )
+from gantry.operators.reach import HORIZON_SECONDS, drive_segments, last_sightings, watchlist_intercepts
 from gantry.operators.roads import area_road_flow, area_top_roads, with_area_name, with_flow_level
 from gantry.operators.sampling import sample_cars, sample_rows, sampled_car_passes
 from gantry.operators.speed import fastest_passes, top_speeding_monitors
 from gantry.operators.tasks import TaskError, task_settings
 from gantry.operators.tracks import car_tracks, timed_tracks
 from gantry.operators.trips import trip_matrix, trips
-from gantry.schemas import DETAIL_COLUMNS
+from gantry.schemas import DETAIL_COLUMNS, PASS_COLUMNS
 from gantry.session import new_run_dir
-from gantry.sources.sinks import replace_task_rows, save_result
+from gantry.sources.sinks import read_result, replace_task_rows, save_result
+from gantry.sources.text import read_pass_table
 
 #: The fixed monitor groups compared for plate collisions: the first four and the next four sites.
 COLLISION_GROUP_A = ("000000", "000001", "000002", "000003")
@@ -194,6 +200,65 @@ def run_trip_matrix_job(passes: DataFrame, areas: DataFrame, out_dir: str | None
     return stored[1]
 
 
+# ---------------------------------------------------------------- patrols
+
+def run_watchlist_intercept_job(passes: DataFrame, watchlist: DataFrame, out_dir: str | None,
+                                horizon_seconds: int = HORIZON_SECONDS, start=None, end=None) -> DataFrame:
+    """Where every listed plate can be within the horizon of its last sighting, and how soon.
+
+    Replaces the tables ``drive_segments`` (usual drive times, of use to other
+    jobs, too) and ``watchlist_intercept``; returns the latter.
+    """
+    spark = passes.sparkSession
+    segments_table, target = _table(out_dir, "drive_segments"), _table(out_dir, "watchlist_intercept")
+    save_result(drive_segments(passes, start, end), segments_table)
+    segments = read_result(spark, segments_table)
+    save_result(watchlist_intercepts(last_sightings(passes, watchlist, start, end), segments, horizon_seconds), target)
+    return read_result(spark, target)
+
+
+# ---------------------------------------------------------------- traffic forecast
+
+def run_flow_forecast_job(passes: DataFrame, first_day, out_dir: str | None) -> DataFrame:
+    """Fit the hourly traffic of every monitor before ``first_day`` and forecast the week from then on.
+
+    Replaces three tables: ``monitor_flow_model``, from which
+    :func:`~gantry.operators.forecast.forecast_flow` makes later forecasts;
+    ``monitor_flow_forecast``, the predicted beside the actual passes; and
+    ``monitor_flow_error``, the mean squared errors of the forecast and of
+    last week's counts. Returns the forecast.
+    """
+    spark, run_dir = passes.sparkSession, new_run_dir(passes.sparkSession, "hourly-counts")
+    hourly_counts(passes).write.parquet(run_dir)
+    counts = spark.read.parquet(run_dir)
+    model, forecast, error = (_table(out_dir, f"monitor_flow_{name}") for name in ("model", "forecast", "error"))
+    save_result(fit_flow_model(counts, first_day), model)
+    save_result(with_actual(forecast_flow(read_result(spark, model), first_day), counts), forecast)
+    save_result(forecast_errors(read_result(spark, forecast)), error)
+    return read_result(spark, forecast).select("monitor_id", "hour_start", "actual", "predicted")
+
+
+# ---------------------------------------------------------------- nightly merge
+
+def run_merge_feed_job(history: DataFrame, feed: DataFrame, out_dir: str) -> DataFrame:
+    """Merge the accepted messages of a feed into the pass history and return the merged passes.
+
+    Writes under ``out_dir``, which must not hold the history that is read:
+    ``passes``, partitioned by ``date``, ``merge_report`` with the repeats
+    dropped from each input, and ``rejected`` messages with their reason.
+    """
+    spark, run_dir, target = history.sparkSession, new_run_dir(history.sparkSession, "merge-feed"), f"{out_dir.rstrip('/')}/passes"
+    read = {unquote(urlparse(f).path) for f in history.inputFiles()}
+    if any(f.startswith(f"{urlparse(target).path}/") for f in read):
+        raise ValueError(f"{target} holds the history that is read; name another folder")
+    feed_rejects(feed).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/rejected")
+    counted_passes(history, normalize_feed(feed)).write.parquet(run_dir)
+    counted = spark.read.parquet(run_dir)
+    save_result(counted.select(*PASS_COLUMNS).hint("rebalance", F.col("date")), target, ["date"])
+    save_result(merge_report(counted), f"{out_dir.rstrip('/')}/merge_report")
+    return read_pass_table(spark, target)
+
+
 # ---------------------------------------------------------------- route funnel
 
 def route_funnel_for_task(tasks: DataFrame, passes: DataFrame, task_id: int) -> DataFrame:

@@ -64,6 +64,8 @@ MONITOR_FLOW_TASK = 1
 CAR_SAMPLING_TASK = 3
 ROUTE_FUNNEL_TASK = 19
 FOLLOWING_CARS_TASK = 5
+#: First day of the standard traffic forecast.
+FORECAST_DAY = dt.date(2026, 3, 23)
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -395,6 +397,19 @@ def trip_matrix_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.run_trip_matrix_job(_passes(spark, base_dir), _t(spark, base_dir, "areas"), new_run_dir(spark, "trip_matrix_job"))
 
 
+def watchlist_intercept_job(spark: SparkSession, base_dir: str, horizon_seconds: int = jobs.HORIZON_SECONDS, **dates) -> DataFrame:
+    return jobs.run_watchlist_intercept_job(
+        _passes(spark, base_dir, **dates), _t(spark, base_dir, "watchlist"), new_run_dir(spark, "watchlist_intercept_job"), horizon_seconds)
+
+
+def monitor_flow_forecast_job(spark: SparkSession, base_dir: str, first_day: str = FORECAST_DAY.isoformat()) -> DataFrame:
+    return jobs.run_flow_forecast_job(_passes(spark, base_dir), first_day, new_run_dir(spark, "monitor_flow_forecast_job"))
+
+
+def merge_feed_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.run_merge_feed_job(_passes(spark, base_dir), _t(spark, base_dir, "feed"), new_run_dir(spark, "merge_feed_job"))
+
+
 def route_funnel_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.run_route_funnel_job(
         _t(spark, base_dir, "tasks"), _passes(spark, base_dir), ROUTE_FUNNEL_TASK,
@@ -447,3 +462,11 @@ def realtime_road_job(spark: SparkSession, base_dir: str) -> DataFrame:
     job = sjobs.start_realtime(_feed_stream(spark, base_dir), f"{base_dir}/watchlist.parquet", f"{run}/out", f"{run}/checkpoint", None)
     job.await_all()
     return sjobs.read_speeds(spark, job.speed_out)
+
+
+def road_congestion_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "road_congestion_job")
+    sjobs.store_usual_speeds(_passes(spark, base_dir), f"{run}/usual_speeds")
+    job = sjobs.start_road_congestion(_feed_stream(spark, base_dir), f"{run}/usual_speeds", f"{run}/out", f"{run}/checkpoint", None)
+    job.await_all()
+    return sjobs.read_congestion(spark, job)
