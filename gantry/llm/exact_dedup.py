@@ -4,7 +4,7 @@ from array import array
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gantry.llm.arrow import arrow_schema
@@ -49,9 +49,14 @@ def _merge():
     return run
 
 
+def text_digest() -> Column:
+    """The SHA-256 digest of a document's text, lower-cased in A-Z; a null text counts as empty."""
+    return F.unhex(F.sha2(lower_ascii("text").cast("binary"), 256))
+
+
 def text_digests(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the SHA-256 ``digest`` of each text, lower-cased in A-Z; null texts count as empty."""
-    return docs.select("doc_id", F.unhex(F.sha2(lower_ascii("text").cast("binary"), 256)).alias("digest"))
+    """``doc_id`` and the ``digest`` of each text."""
+    return docs.select("doc_id", text_digest().alias("digest"))
 
 
 def update_index(added: DataFrame, stored: DataFrame | None = None, removed: DataFrame | None = None) -> DataFrame:
