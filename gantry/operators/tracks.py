@@ -24,6 +24,7 @@ from gantry.functions.timekeys import (
     whole_seconds_between,
 )
 from gantry.operators.filters import as_date, passes_in_range
+from gantry.session import broadcast_if_small
 
 #: Tracks are cut into buckets of this many seconds of action time (an hour) for
 #: position and neighbour lookups; smaller buckets split very busy plates further.
@@ -45,12 +46,12 @@ def _step(*extra: str) -> Column:
     )
 
 
-def _tracks(passes: DataFrame, start, end, extra_aggs=()) -> DataFrame:
+def _tracks(passes: DataFrame, start, end) -> DataFrame:
     return (
         passes_in_range(passes, start, end)
         .where(F.col("car").isNotNull())
         .groupBy("car")
-        .agg(F.array_sort(F.collect_list(_step("date"))).alias("_steps"), *extra_aggs)
+        .agg(F.array_sort(F.collect_list(_step("date"))).alias("_steps"))
     )
 
 
@@ -87,11 +88,11 @@ def cars_at_monitor(passes: DataFrame, monitor_id: str, start=None, end=None) ->
 def tracks_through_monitor(passes: DataFrame, monitor_id: str, start=None, end=None, detail: bool = False) -> DataFrame:
     """Whole tracks of every plate that passed ``monitor_id``.
 
-    Built in the same aggregation as the tracks, with a flag for the
-    monitor, so no join back to the facts is needed. With ``detail=True``
-    each step also carries its camera and time.
+    The plates are found first, by a filter that reaches the scan, so that only
+    their passes are shuffled and collected. With ``detail=True`` each step
+    also carries its camera and time.
     """
-    hit = F.max(F.col("monitor_id") == F.lit(monitor_id)).alias("_hit")
+    cars = broadcast_if_small(cars_at_monitor(passes, monitor_id, start, end))
 
     def step(s):
         if detail:
@@ -101,8 +102,7 @@ def tracks_through_monitor(passes: DataFrame, monitor_id: str, start=None, end=N
         return s["monitor_id"]
 
     return (
-        _tracks(passes, start, end, [hit])
-        .where(F.col("_hit"))
+        _tracks(passes.join(cars, "car", "left_semi"), start, end)
         .select(
             "car",
             F.element_at("_steps", -1)["date"].alias("date"),
