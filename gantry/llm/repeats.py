@@ -110,6 +110,10 @@ def _shared_length(x: np.ndarray, y: np.ndarray, most: np.ndarray) -> np.ndarray
     return np.minimum(np.where(differ.any(axis=1), differ.argmax(axis=1), x.shape[1]), most)
 
 
+def _none(like: np.ndarray) -> pd.array:
+    return pd.array(np.zeros(len(like), np.int64), "Int64").take(np.full(len(like), -1), allow_fill=True)
+
+
 def _passages(rows: pd.DataFrame, after: np.ndarray, before: np.ndarray) -> pd.DataFrame:
     """Every shortest passage that the suffixes stand for, with a hash of its words."""
     around = after.shape[1]
@@ -125,7 +129,8 @@ def _passages(rows: pd.DataFrame, after: np.ndarray, before: np.ndarray) -> pd.D
     left = at[i] - start
     words = sums(before, factors[:around])[i, left] + sums(after, factors[around:-1])[i, around - left]
     names = _mix(heads.view(np.uint64)[i] + words + left.astype(np.uint64) * factors[-1])
-    return pd.DataFrame({"doc_id": docs[i], "start": start, "passage": names.view(np.int64)})
+    # Nullable integers: frames that are joined with others would turn plain ones into rounded numbers.
+    return pd.DataFrame({"doc_id": docs[i], "start": start, "end": _none(i), "other_id": _none(i), "passage": pd.array(names.view(np.int64), "Int64")})
 
 
 def _compare(rows: pd.DataFrame, min_words: int) -> pd.DataFrame:
@@ -149,9 +154,9 @@ def _compare(rows: pd.DataFrame, min_words: int) -> pd.DataFrame:
         left = _shared_length(before[i], before[j], np.minimum(at[i], at[j]))
         long = left + head + right >= min_words
         for a, b in ((i, j), (j, i)):
-            found.append(pd.DataFrame({"doc_id": docs[a], "start": at[a] - left, "end": at[a] + head + right, "other_id": docs[b]})[long])
-    return pd.concat(found).reindex(columns=["doc_id", "start", "end", "other_id", "passage"]).astype(
-        {"end": "Int32", "other_id": "Int64", "passage": "Int64"})
+            found.append(pd.DataFrame({"doc_id": docs[a], "start": at[a] - left, "end": pd.array(at[a] + head + right, "Int64"),
+                                       "other_id": pd.array(docs[b], "Int64"), "passage": _none(a)})[long])
+    return pd.concat(found).astype({"end": "Int32"})
 
 
 def _matches(min_words: int):
