@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gantry.functions.timekeys import epoch_micros
 from gantry.operators.filters import passes_in_range
 from gantry.operators.tracks import track_neighbours
-from gantry.session import broadcast_if_small
+from gantry.session import broadcast_if_small, new_run_dir
 
 #: The longest pause within a trip.
 TRIP_PAUSE_MINUTES = 30
@@ -73,12 +73,10 @@ def trip_matrix(trip_rows: DataFrame, areas: DataFrame) -> DataFrame:
     )
 
 
-def driven_routes(passes: DataFrame, min_cars: int = 10, shortest: int = 3, longest: int = 6,
-                  start=None, end=None) -> DataFrame:
-    """Sequences of ``shortest`` to ``longest`` monitors that at least ``min_cars`` plates drove within a trip.
+def steps_ahead(passes: DataFrame, longest: int, start=None, end=None) -> DataFrame:
+    """For each step of each trip, the monitors of up to ``longest`` steps from it on: ``car``, ``action_time``, ``path``.
 
-    Repeated reads at one monitor are one step. ``route`` has the form of a
-    funnel task's route; ``runs`` counts every time it was driven.
+    Repeated reads at one monitor are one step, at the time of the first.
 
     Steps are numbered along each plate's track and dealt out in blocks, each
     with the first steps of the next one, so that a plate seen very often
@@ -97,16 +95,26 @@ def driven_routes(passes: DataFrame, min_cars: int = 10, shortest: int = 3, long
     blocks = F.when((place >= size) & (place % size < longest - 1), F.array(own_block - 1, own_block)).otherwise(F.array(own_block))
     ahead = Window.partitionBy("car", "_block").orderBy("position").rowsBetween(0, longest - 1)
     next_trip = F.array_position(F.slice("_ahead._begins", 2, longest), True).cast("int")
-    paths = (
+    length = F.when(next_trip > 0, next_trip).otherwise(F.size("_ahead"))
+    return (
         track_neighbours(moves, positions=True)
         .withColumn("_block", F.explode(blocks))
         .withColumn("_ahead", F.collect_list(F.struct("monitor_id", "_begins")).over(ahead))
         .where(F.col("_block") == own_block)
-        .select("car", F.col("_ahead.monitor_id").alias("_path"), F.when(next_trip > 0, next_trip).otherwise(F.size("_ahead")).alias("_length"))
-        .where(F.col("_length") >= shortest)
+        .select("car", "action_time", F.slice("_ahead.monitor_id", F.lit(1), length).alias("path"))
     )
-    runs = paths.select("car", "_path", F.explode(F.sequence(F.lit(shortest), F.col("_length"))).alias("steps")).select(
-        "car", "steps", F.array_join(F.slice("_path", F.lit(1), F.col("steps")), ",").alias("route"))
+
+
+def driven_routes(passes: DataFrame, min_cars: int = 10, shortest: int = 3, longest: int = 6,
+                  start=None, end=None) -> DataFrame:
+    """Sequences of ``shortest`` to ``longest`` monitors that at least ``min_cars`` plates drove within a trip.
+
+    Repeated reads at one monitor are one step. ``route`` has the form of a
+    funnel task's route; ``runs`` counts every time it was driven.
+    """
+    paths = steps_ahead(passes, longest, start, end).where(F.size("path") >= shortest)
+    runs = paths.select("car", "path", F.explode(F.sequence(F.lit(shortest), F.size("path"))).alias("steps")).select(
+        "car", "steps", F.array_join(F.slice("path", F.lit(1), F.col("steps")), ",").alias("route"))
     return (
         runs.groupBy("route", "steps", "car")
         .agg(F.count(F.lit(1)).alias("_runs"))
@@ -114,3 +122,39 @@ def driven_routes(passes: DataFrame, min_cars: int = 10, shortest: int = 3, long
         .agg(F.count(F.lit(1)).alias("cars"), F.sum("_runs").alias("runs"))
         .where(F.col("cars") >= min_cars)
     )
+
+
+def monitor_capture_rate(passes: DataFrame, min_drives: int = 10, start=None, end=None) -> DataFrame:
+    """Per monitor and day, how many of the cars that must have passed it were read there.
+
+    A monitor lies between two others if most drives from one to the other,
+    and at least ``min_drives``, lead over it. Cars seen at the two in
+    succession, but not between them, were missed: ``monitor_id``, ``day``,
+    ``caught``, ``missed`` and ``capture_rate``. Cameras that work but read badly
+    show a falling rate, while their number of passes may still look usual.
+    """
+    first, second, third = (F.get("path", F.lit(i)) for i in range(3))
+    straight = F.struct(second.alias("to"), F.lit(None).cast("string").alias("over"))
+    over_one = F.when(third != first, F.struct(third.alias("to"), second.alias("over")))
+    drives = (
+        steps_ahead(passes, 3, start, end).where(F.size("path") >= 2)
+        .select(first.alias("from"), F.to_date("action_time").alias("day"), F.explode(F.array(straight, over_one)).alias("drive"))
+        .where(F.col("drive").isNotNull())
+        .groupBy("from", "drive.to", "drive.over", "day").agg(F.count(F.lit(1)).alias("n"))
+    )
+    run_dir = new_run_dir(passes.sparkSession, "capture-rate")
+    drives.write.parquet(run_dir)
+    drives = passes.sparkSession.read.parquet(run_dir)
+    between = (
+        drives.groupBy("from", "to", "over").agg(F.sum("n").alias("n"))
+        .groupBy("from", "to").agg(F.sum("n").alias("all"), F.max(F.when(F.col("over").isNotNull(), F.struct("n", "over"))).alias("most"))
+        .where((F.col("most.n") >= min_drives) & (2 * F.col("most.n") > F.col("all")))
+        .select("from", "to", F.col("most.over").alias("monitor_id"))
+    )
+    caught, missed = F.col("over") == F.col("monitor_id"), F.col("over").isNull()
+    return (
+        drives.join(between, ["from", "to"]).where(caught | missed)
+        .groupBy("monitor_id", "day")
+        .agg(F.sum(F.when(caught, F.col("n")).otherwise(0)).alias("caught"), F.sum(F.when(missed, F.col("n")).otherwise(0)).alias("missed"))
+        .withColumn("capture_rate", F.col("caught") / (F.col("caught") + F.col("missed")))
+    )

@@ -29,6 +29,7 @@ from gantry.operators import (
     sampling,
     speed,
     tasks,
+    through_traffic,
     tracks,
     trips,
 )
@@ -274,6 +275,14 @@ def driven_routes(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
     return trips.driven_routes(_passes(spark, base_dir, **dates))
 
 
+def monitor_capture_rate(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return trips.monitor_capture_rate(_passes(spark, base_dir, **dates))
+
+
+def through_traffic_rank(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
+    return through_traffic.through_traffic_rank(through_traffic.drives_between(_passes(spark, base_dir, **dates)))
+
+
 def export_car_tracks(spark: SparkSession, base_dir: str, **dates) -> DataFrame:
     t = tracks.car_tracks(_passes(spark, base_dir, **dates))
     rows = t.select(
