@@ -479,3 +479,10 @@ def road_congestion_job(spark: SparkSession, base_dir: str) -> DataFrame:
     job = sjobs.start_road_congestion(_feed_stream(spark, base_dir), f"{run}/usual_speeds", f"{run}/out", f"{run}/checkpoint", None)
     job.await_all()
     return sjobs.read_congestion(spark, job)
+
+
+def live_following_cars_job(spark: SparkSession, base_dir: str, min_monitors: int = 1) -> DataFrame:
+    run = new_run_dir(spark, "live_following_cars_job")
+    job = sjobs.start_following_cars(_feed_stream(spark, base_dir), f"{run}/out", f"{run}/checkpoint", None)
+    job.await_all()
+    return sjobs.read_following_cars(spark, job, min_monitors)
