@@ -56,6 +56,7 @@ ROUTE = ("000002", "000015", "000017", "000019", "000007")
 SAMPLE_SIZE = 3000
 SAMPLE_SEED = 42
 RUN_DATE = dt.date(2026, 3, 30)
+LIVE_START = dt.datetime(2026, 3, 30)
 EXPORT_TASK_ID = 1
 MERGE_TASK_ID = 5
 MERGE_RANGE = (dt.date(2026, 3, 6), dt.date(2026, 3, 15))
@@ -486,3 +487,9 @@ def live_following_cars_job(spark: SparkSession, base_dir: str, min_monitors: in
     job = sjobs.start_following_cars(_feed_stream(spark, base_dir), f"{run}/out", f"{run}/checkpoint", None)
     job.await_all()
     return sjobs.read_following_cars(spark, job, min_monitors)
+
+
+def live_camera_silence_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    run, roster = new_run_dir(spark, "live_camera_silence_job"), _t(spark, base_dir, "roster")
+    sjobs.start_camera_silence(_feed_stream(spark, base_dir), roster, LIVE_START, f"{run}/out", f"{run}/checkpoint", trigger=None).awaitTermination()
+    return sjobs.read_camera_silences(spark, roster, LIVE_START, f"{run}/out")
