@@ -12,6 +12,7 @@ from gantry.schemas import FEED, PASSES, ROSTER, WATCHLIST
 #: Live queries and how many rows they give for the made-up messages below.
 LIVE_QUERIES = {
     "live_camera_silence_job": 1,
+    "live_following_cars_job": 1,
 }
 
 
