@@ -13,6 +13,7 @@ from gantry.schemas import FEED, PASSES, ROSTER, WATCHLIST
 LIVE_QUERIES = {
     "live_camera_silence_job": 1,
     "live_following_cars_job": 1,
+    "realtime_road_job": 18,
 }
 
 
