@@ -14,6 +14,7 @@ LIVE_QUERIES = {
     "live_camera_silence_job": 1,
     "live_following_cars_job": 1,
     "realtime_road_job": 18,
+    "road_congestion_job": 2,
 }
 
 
