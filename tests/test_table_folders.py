@@ -15,6 +15,7 @@ LIVE_QUERIES = {
     "live_following_cars_job": 1,
     "realtime_road_job": 18,
     "road_congestion_job": 2,
+    "stream_event_time_speed": 12,
 }
 
 
