@@ -16,6 +16,7 @@ LIVE_QUERIES = {
     "realtime_road_job": 18,
     "road_congestion_job": 2,
     "stream_event_time_speed": 12,
+    "stream_ingest_feed": 3,
 }
 
 
