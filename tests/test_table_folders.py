@@ -17,6 +17,7 @@ LIVE_QUERIES = {
     "road_congestion_job": 2,
     "stream_event_time_speed": 12,
     "stream_ingest_feed": 3,
+    "stream_sliding_speed": 18,
 }
 
 
