@@ -18,6 +18,7 @@ LIVE_QUERIES = {
     "stream_event_time_speed": 12,
     "stream_ingest_feed": 3,
     "stream_sliding_speed": 18,
+    "stream_watchlist_alerts": 2,
 }
 
 
