@@ -333,6 +333,17 @@ def test_log_probabilities_of_odd_rows(spark):
     assert language_model.text_log_probabilities(table(spark, []), passes=1).count() == 0
 
 
+def test_log_probabilities_learn_from_every_training_document(spark):
+    # Made-up texts. Which ids the training documents have makes no difference, as none of them is preferred.
+    texts = [" ".join(f"{c}{(i * k) % 23}" for k, c in enumerate("abcdefgh", 1)) for i in range(2000)]
+    ids = [i for i in range(6000) if zlib.crc32(str(i).encode()) % 7 != 2]
+    scores = []
+    for chosen in (ids[:2000], ids[2000:4000]):
+        got = rows(language_model.text_log_probabilities(table(spark, list(zip(chosen, texts, strict=True)))))
+        scores.append([got[i].score for i in chosen])
+    assert np.allclose(*scores, rtol=1e-6)
+
+
 def test_shards_are_gapless_and_stable(spark):
     docs = table(spark, [(i, str(i)) for i in range(900)] + [(None, None), (5, "5"), (5, "other")])
     got = sharding.assign_shards(docs, [1.0, 1.0, 2.0]).collect()
