@@ -158,6 +158,23 @@ def test_links_within_a_large_template_group_are_found(spark):
     assert found >= 0.99 * pairs, found
 
 
+def test_links_between_texts_that_share_no_rare_words_are_found(spark):
+    # Made-up texts: each lacks 15 words of one template, eight of them with its partner. What partners share, many others have too.
+    draw, template, pairs = random.Random(5), words(13, 600).split(), 600
+    places, texts = list(range(10, 590, 4)), []
+    for pair in range(pairs):
+        common = draw.sample(places, 8)
+        for side in range(2):
+            lost = {*common, *draw.sample([p for p in places if p not in common], 7)}
+            texts.append((2 * pair + side, " ".join(word for at, word in enumerate(template) if at not in lost)))
+    memory = near_dedup.Kept(near_dedup.hash_word, 10**6)
+    sets = [near_dedup.shingle_weights(text, memory) for _, text in texts]
+    linked = [i for i in range(pairs) if near_dedup.probability_jaccard(sets[2 * i], sets[2 * i + 1]) >= 0.81]
+    got = rows(near_dedup.near_duplicates(table(spark, texts)))
+    assert len(linked) > 200 and [i for i in linked if got[2 * i].class_id != got[2 * i + 1].class_id] == []
+    assert len({row.class_id for row in got.values()}) > 500
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)]
     got = {r.node: r.root for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
