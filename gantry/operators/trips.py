@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gantry.functions.timekeys import epoch_micros
 from gantry.operators.filters import passes_in_range
 from gantry.operators.tracks import track_neighbours
-from gantry.session import broadcast_if_small, new_run_dir
+from gantry.session import broadcast_if_small, new_run_dir, spread, tasks_for
 
 #: The longest pause within a trip.
 TRIP_PAUSE_MINUTES = 30
@@ -73,20 +73,25 @@ def trip_matrix(trip_rows: DataFrame, areas: DataFrame) -> DataFrame:
     )
 
 
-def steps_ahead(passes: DataFrame, longest: int, start=None, end=None) -> DataFrame:
+def _tracked(passes: DataFrame, start, end) -> DataFrame:
+    return passes_in_range(passes, start, end).where(F.col("car").isNotNull() & F.col("action_time").isNotNull())
+
+
+def steps_ahead(passes: DataFrame, longest: int, start=None, end=None, tasks: int | None = None) -> DataFrame:
     """For each step of each trip, the monitors of up to ``longest`` steps from it on: ``car``, ``action_time``, ``path``.
 
     Repeated reads at one monitor are one step, at the time of the first.
 
     Steps are numbered along each plate's track and dealt out in blocks, each
     with the first steps of the next one, so that a plate seen very often
-    spreads over many tasks.
+    spreads over many tasks. ``tasks`` is their number, if known from ``tasks_for``.
     """
     columns = ("car", "action_time", "monitor_id", "camera_id")
-    scoped = passes_in_range(passes, start, end).where(F.col("car").isNotNull() & F.col("action_time").isNotNull())
+    scoped = _tracked(passes, start, end)
+    tasks = tasks_for(scoped) if tasks is None else tasks
     pause = epoch_micros("action_time") - epoch_micros("prev_time")
     begins = F.col("prev_time").isNull() | (pause > TRIP_PAUSE_MINUTES * 60_000_000)
-    read = track_neighbours(scoped.select(*columns), behind=True).withColumn("_begins", begins)
+    read = track_neighbours(scoped.select(*columns), behind=True, tasks=tasks).withColumn("_begins", begins)
     moves = read.where(F.col("_begins") | (F.col("monitor_id") != F.col("prev_monitor_id"))).select(*columns, "_begins")
 
     size = max(STEPS_AT_ONCE, longest)
@@ -96,9 +101,9 @@ def steps_ahead(passes: DataFrame, longest: int, start=None, end=None) -> DataFr
     ahead = Window.partitionBy("car", "_block").orderBy("position").rowsBetween(0, longest - 1)
     next_trip = F.array_position(F.slice("_ahead._begins", 2, longest), True).cast("int")
     length = F.when(next_trip > 0, next_trip).otherwise(F.size("_ahead"))
+    dealt = track_neighbours(moves, positions=True, tasks=tasks).withColumn("_block", F.explode(blocks))
     return (
-        track_neighbours(moves, positions=True)
-        .withColumn("_block", F.explode(blocks))
+        spread(dealt, tasks, "car", "_block")
         .withColumn("_ahead", F.collect_list(F.struct("monitor_id", "_begins")).over(ahead))
         .where(F.col("_block") == own_block)
         .select("car", "action_time", F.slice("_ahead.monitor_id", F.lit(1), length).alias("path"))
@@ -112,9 +117,12 @@ def driven_routes(passes: DataFrame, min_cars: int = 10, shortest: int = 3, long
     Repeated reads at one monitor are one step. ``route`` has the form of a
     funnel task's route; ``runs`` counts every time it was driven.
     """
-    paths = steps_ahead(passes, longest, start, end).where(F.size("path") >= shortest)
+    tasks = tasks_for(_tracked(passes, start, end))
+    paths = steps_ahead(passes, longest, start, end, tasks).where(F.size("path") >= shortest)
     runs = paths.select("car", "path", F.explode(F.sequence(F.lit(shortest), F.size("path"))).alias("steps")).select(
         "car", "steps", F.array_join(F.slice("path", F.lit(1), F.col("steps")), ",").alias("route"))
+    if tasks:
+        runs = spread(runs, tasks, "route", "steps", "car")
     return (
         runs.groupBy("route", "steps", "car")
         .agg(F.count(F.lit(1)).alias("_runs"))
