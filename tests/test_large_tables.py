@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+
+import pytest
 
 from gantry import session
-from gantry.operators import trips
+from gantry.operators import tasks, trips
 from gantry.schemas import PASSES
 
 START = dt.datetime(2026, 3, 1, 8)
@@ -17,6 +20,34 @@ def passes(spark, n_cars):
     return spark.createDataFrame(rows, PASSES)
 
 
+@pytest.fixture()
+def shuffled_joins(spark):
+    """Plans as for tables that are too large to broadcast, with one set of figures for a whole run."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def rows_shuffled(plan) -> int:
+    metric = plan.metrics().get("shuffleRecordsWritten")
+    children = plan.children()
+    return (metric.get().value() if metric.isDefined() else 0) + sum(rows_shuffled(children.apply(i)) for i in range(children.size()))
+
+
+def test_passes_are_not_shuffled_once_for_every_task(spark, shuffled_joins):
+    param = json.dumps({"startDate": ["2026-03-01"], "endDate": ["2026-03-01"], "roadFlow": ["000009,000001"]})
+    listed = spark.createDataFrame([(i, param) for i in range(30)], "task_id long, task_param string").selectExpr(
+        "task_id", "'made' AS task_type", "task_param")
+    found = tasks.task_route_funnels(listed, passes(spark, 50))
+    assert {row["count"] for row in found.collect()} == {0}
+    # 200 passes, of which none is on a route's first monitor; the rest are the tasks' own rows.
+    assert rows_shuffled(found._jdf.queryExecution().executedPlan()) < 1000
+
+
 def test_larger_tables_are_sorted_by_more_tasks(spark, monkeypatch):
     seen = passes(spark, 50)
     expected = sorted(trips.driven_routes(seen).collect())
