@@ -331,6 +331,22 @@ def test_forward_recursion_sums_over_all_paths():
     assert hidden_markov.log_likelihoods(model, [text, text[:0]]) == pytest.approx([np.log10(total), 0])
 
 
+def test_expected_counts_weigh_all_paths():
+    model = hidden_markov.random_model(3, np.array([5.0, 1, 2, 2]))
+    texts = [np.array(t, np.int16) for t in ([1], [0, 3, 1, 1, 2], [], [2, 2], [3, 0, 2, 0, 1])]
+    expected, counts = hidden_markov.no_counts(3, 4), hidden_markov.no_counts(3, 4)
+    for text in filter(len, texts):
+        paths = list(np.ndindex(*[3] * len(text)))
+        weights = np.array([model.start[p[0]] * np.prod(model.emission[text, p]) * np.prod(model.moves[p[:-1], p[1:]]) for p in paths])
+        for path, share in zip(paths, weights / weights.sum(), strict=True):
+            expected.start[path[0]] += share
+            np.add.at(expected.emission, (text, path), share)
+            np.add.at(expected.moves, (path[:-1], path[1:]), share)
+    hidden_markov.add_expected(model, texts, counts)
+    for part in ("start", "moves", "emission"):
+        assert getattr(counts, part) == pytest.approx(getattr(expected, part))
+
+
 def test_baum_welch_never_lowers_the_likelihood():
     draw = np.random.default_rng(3)
     texts = [draw.integers(0, 6, n).astype(np.int16) for n in (40, 7, 90)]
